@@ -171,29 +171,53 @@ def prepare_graph(links: DataFrame, extra_pages: DataFrame | None = None,
 
 
 def start_ranks(graph: RankGraph, ranks: DataFrame | None = None) -> DataFrame:
-    """``(id, out, rank)``: ``1/N`` per page, or the stored ``ranks`` (``0.0``
-    for pages without a row; rows for ids that are not pages are ignored)."""
+    """``(id, out, rank, prev)``: ``1/N`` per page, or the stored ``ranks``
+    (``0.0`` for pages without a row; rows for ids that are not pages are
+    ignored).  ``prev`` is the rank before the last pass (null at the
+    start)."""
     if ranks is None:
-        return graph.pages.withColumn("rank", F.lit(1.0 / graph.n) if graph.n else F.lit(0.0))
-    return (graph.pages.join(ranks.select("id", "rank"), "id", "left")
-            .select("id", "out", F.coalesce("rank", F.lit(0.0)).alias("rank")))
+        state = graph.pages.withColumn("rank", F.lit(1.0 / graph.n) if graph.n else F.lit(0.0))
+    else:
+        state = (graph.pages.join(ranks.select("id", "rank"), "id", "left")
+                 .select("id", "out", F.coalesce("rank", F.lit(0.0)).alias("rank")))
+    return state.withColumn("prev", F.lit(None).cast("double"))
+
+
+def pass_stats(state: DataFrame) -> tuple[float, float]:
+    """``(D, change)`` of a materialized state in one small aggregation: the
+    rank held by pages without out-links, and the L1 change of the pass
+    that produced it."""
+    row = state.agg(
+        F.coalesce(F.sum(F.when(F.col("out") == 0, F.col("rank"))), F.lit(0.0)).alias("d"),
+        F.coalesce(F.sum(F.abs(F.col("rank") - F.col("prev"))), F.lit(0.0)).alias("change")).first()
+    return float(row["d"]), float(row["change"])
 
 
-def pagerank_pass(graph: RankGraph, state: DataFrame, damping: float = DAMPING) -> DataFrame:
+def pagerank_pass(graph: RankGraph, state: DataFrame, damping: float = DAMPING,
+                  dangling_mass: float | None = None) -> DataFrame:
     """One pass: ``r'(p) = (1-d)/N + d * (sum r(q) w(q,p) / out(q) + D/N)``
-    where ``D`` is the rank held by pages without out-links."""
+    where ``D`` is the rank held by pages without out-links.
+
+    The links are partitioned by ``src`` once, so only the page shares are
+    shuffled to meet them; the sums per target are combined map-side before
+    the shuffle that brings them to their pages.  ``dangling_mass`` (``D``)
+    is passed in when known; otherwise it is attached as a one-row
+    aggregate.
+    """
     n = float(graph.n)
     share = state.where(F.col("out") > 0).select(F.col("id").alias("src"),
                                                   (F.col("rank") / F.col("out")).alias("share"))
     incoming = (graph.links.join(share, "src")
                 .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("w") * F.col("share")).alias("s")))
-    dangling = state.where(F.col("out") == 0).agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("dmass"))
-    return (state.select("id", "out").join(incoming, "id", "left")
-            .crossJoin(F.broadcast(dangling))
-            .select("id", "out",
-                    (F.lit((1 - damping) / n)
-                     + F.lit(damping) * (F.coalesce("s", F.lit(0.0)) + F.col("dmass") / F.lit(n)))
-                    .alias("rank")))
+    base = state.select("id", "out", F.col("rank").alias("prev")).join(incoming, "id", "left")
+    if dangling_mass is None:
+        dangling = state.where(F.col("out") == 0).agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("dmass"))
+        base = base.crossJoin(F.broadcast(dangling))
+        dmass = F.col("dmass")
+    else:
+        dmass = F.lit(dangling_mass)
+    rank = F.lit((1 - damping) / n) + F.lit(damping) * (F.coalesce("s", F.lit(0.0)) + dmass / F.lit(n))
+    return base.select("id", "out", rank.alias("rank"), "prev")
 
 
 def l1_change(new: DataFrame, old: DataFrame) -> float:
@@ -205,15 +229,16 @@ def l1_change(new: DataFrame, old: DataFrame) -> float:
 
 def iterate(graph: RankGraph, state: DataFrame, damping: float = DAMPING,
             iterations: int | None = 10, tol: float | None = None,
-            max_iterations: int = 1000,
+            max_iterations: int = 1000, check_every: int = 4,
             materialize: Callable[[DataFrame, int], DataFrame] | None = None) -> DataFrame:
     """Run passes from ``state``.
 
     With ``tol`` unset, exactly ``iterations`` passes run.  With ``tol`` set,
-    passes run until the L1 change of a pass is at most ``tol`` (at most
-    ``max_iterations``; a ``RuntimeError`` says when that is not enough).
-    ``materialize(df, k)`` cuts the lineage of pass ``k``; by default it is a
-    reliable checkpoint in the session's checkpoint folder.
+    passes run until the L1 change of a pass is at most ``tol``, checked
+    every ``check_every`` passes (at most ``max_iterations``; a
+    ``RuntimeError`` says when that is not enough).  ``materialize(df, k)``
+    cuts the lineage of pass ``k``; by default it is a reliable checkpoint
+    in the session's checkpoint folder, so each pass is one job.
     """
     if materialize is None:
         checkpoint_dir(state.sparkSession)
@@ -221,20 +246,16 @@ def iterate(graph: RankGraph, state: DataFrame, damping: float = DAMPING,
         def materialize(df: DataFrame, _k: int) -> DataFrame:
             return df.checkpoint(eager=True)
     k = 0
-    while True:
-        if tol is None and k >= (iterations or 0):
-            return state
-        new = materialize(pagerank_pass(graph, state, damping), k + 1)
+    while tol is not None or k < (iterations or 0):
+        state = materialize(pagerank_pass(graph, state, damping), k + 1)
         k += 1
-        if tol is not None:
-            delta = l1_change(new, state)
-            state = new
-            if delta <= tol:
-                return state
+        if tol is not None and k % check_every == 0:
+            _, change = pass_stats(state)
+            if change <= tol:
+                break
             if k >= max_iterations:
-                raise RuntimeError(f"pagerank did not reach L1 change {tol} in {k} passes (last {delta})")
-        else:
-            state = new
+                raise RuntimeError(f"pagerank did not reach L1 change {tol} in {k} passes (last {change})")
+    return state
 
 
 def pagerank(links: DataFrame, ranks: DataFrame | None = None, damping: float = DAMPING,

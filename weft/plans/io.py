@@ -75,3 +75,16 @@ def write_rank_report(spark: SparkSession, root: str) -> DataFrame:
     step = ranks.rank_step_by_count(load(spark, root, "web_links"), load(spark, root, "page_ranks"))
     write_formatted(step, out, "%s,New Rank: %s")
     return read_rank_report(spark, out)
+
+# The lines each writer produces (DuckDB), over the stored tables.
+WRITE_COUNTS_TAB_SQL = """
+SELECT word || chr(9) || CAST(n AS VARCHAR) AS line FROM (
+  SELECT word, count(*) AS n FROM (
+    SELECT unnest(regexp_split_to_array(line, '[ \\t\\n\\r\\f]+')) AS word FROM text_lines)
+  WHERE word <> '' GROUP BY word)
+"""
+
+WRITE_TUPLES_SQL = """
+SELECT '(' || CAST(src AS VARCHAR) || ',' || CAST(count(*) AS VARCHAR) || ')' AS line
+FROM follow_edges WHERE src % 100 = 0 GROUP BY src
+"""

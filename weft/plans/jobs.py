@@ -189,15 +189,15 @@ def initial_ranks_job(spark: SparkSession, links_path: str, output: str, fmt: st
 def read_tab_counts(spark: SparkSession, path: str, key: str = "word", key_type: str = "string") -> DataFrame:
     """Parse ``key<TAB>n`` lines, splitting at the last tab."""
     l = read_lines(spark, path)
-    m = F.regexp_extract("line", "^(.*)\\t([0-9]+)\\z", 1)
-    n = F.regexp_extract("line", "^(.*)\\t([0-9]+)\\z", 2)
+    m = F.regexp_extract("line", "(?s)^(.*)\\t([0-9]+)\\z", 1)
+    n = F.regexp_extract("line", "(?s)^(.*)\\t([0-9]+)\\z", 2)
     return l.select(m.cast(key_type).alias(key), n.cast("bigint").alias("n"))
 
 
 def read_tuples(spark: SparkSession, path: str, key: str, value: str, key_type: str = "string") -> DataFrame:
     """Parse ``(key,value)`` lines; the key may itself hold commas."""
     l = read_lines(spark, path)
-    pat = "^\\((.*),(-?[0-9]+)\\)\\z"
+    pat = "(?s)^\\((.*),(-?[0-9]+)\\)\\z"
     return l.select(F.regexp_extract("line", pat, 1).cast(key_type).alias(key),
                     F.regexp_extract("line", pat, 2).cast("bigint").alias(value))
 
@@ -205,7 +205,7 @@ def read_tuples(spark: SparkSession, path: str, key: str, value: str, key_type:
 def read_rank_report(spark: SparkSession, path: str) -> DataFrame:
     """Parse ``id,New Rank: rank`` lines."""
     l = read_lines(spark, path)
-    pat = "^(-?[0-9]+),New Rank: (.*)\\z"
+    pat = "(?s)^(-?[0-9]+),New Rank: (.*)\\z"
     return l.select(F.regexp_extract("line", pat, 1).cast("bigint").alias("id"),
                     F.regexp_extract("line", pat, 2).cast("double").alias("rank"))
 
@@ -332,3 +332,28 @@ def main(argv: list[str] | None = None) -> int:
 
 if __name__ == "__main__":
     sys.exit(main())
+
+
+# ---------------------------------------------------------------- reference SQL
+
+# Followers over raw lines with text ids (DuckDB), views ``user_nodes``, ``edge_lines``.
+FOLLOWER_COUNT_JOB_SQL = """
+WITH e AS (SELECT split_part(line, ',', 2) AS dst FROM edge_lines
+           WHERE regexp_matches(line, '^[^,]*,[^,]+,*$')),
+c AS (SELECT dst, count(*) AS followers FROM e GROUP BY dst)
+SELECT n.id, coalesce(c.followers, 0)::BIGINT AS followers
+FROM (SELECT DISTINCT id FROM user_nodes) n LEFT JOIN c ON c.dst = CAST(n.id AS VARCHAR)
+"""
+
+
+def _count_of(sql: str, name: str = "n") -> str:
+    return f"SELECT count(*)::BIGINT AS {name} FROM ({sql})"
+
+
+def _reference_counts():
+    from weft.plans import graph
+    return (_count_of(graph.TRANSITIVE_TRIADS_SQL), _count_of(graph.ORDERED_TRIANGLE_TRIPLES_SQL),
+            f"SELECT pairs, (pairs // 3)::BIGINT AS reported FROM ({_count_of(graph.TRIANGLE_EDGES_SQL, 'pairs')})")
+
+
+TRANSITIVE_TRIADS_JOB_SQL, ORDERED_TRIANGLE_TRIPLES_JOB_SQL, TRIANGLE_EDGES_JOB_SQL = _reference_counts()

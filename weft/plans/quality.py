@@ -159,3 +159,16 @@ SELECT src, dst, count(*)::BIGINT AS deliveries, min(created_at) AS first_create
        max(ingested_at) AS last_ingested_at
 FROM follow_edges WHERE dst IS NOT NULL AND dst <> src GROUP BY src, dst
 """
+
+# Good and bad edge lines (DuckDB), over a view ``edge_lines``.
+EDGE_LINE_QUARANTINE_SQL = """
+WITH f AS (SELECT file, line_no, string_split(line, ',') AS p FROM edge_lines),
+t AS (SELECT file, line_no, len(p) AS k,
+             regexp_replace(p[1], '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS a,
+             regexp_replace(coalesce(p[2], ''), '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS b FROM f),
+v AS (SELECT file, line_no, a, b,
+             k >= 2 AND regexp_full_match(a, '[+-]?[0-9]+') AND regexp_full_match(b, '[+-]?[0-9]+')
+             AND TRY_CAST(a AS BIGINT) IS NOT NULL AND TRY_CAST(b AS BIGINT) IS NOT NULL AS good FROM t)
+SELECT file, line_no, good, CASE WHEN good THEN TRY_CAST(a AS BIGINT) END AS src,
+       CASE WHEN good THEN TRY_CAST(b AS BIGINT) END AS dst FROM v
+"""

@@ -8,6 +8,7 @@ output live on storage that every executor and a restarted driver can reach.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -40,8 +41,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's reliable checkpoint folder, registering it if needed.
 
     The folder comes from ``spark.checkpoint.dir`` (or one already set on the
-    SparkContext).  It must be shared storage on a cluster; nothing here
-    falls back to a machine-local folder.
+    SparkContext).  It must be shared storage on a cluster, so there an
+    unset folder is an error; only a local-mode session gets a fresh
+    temporary folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -49,9 +51,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get(CHECKPOINT_CONF, None)
     if not configured:
-        raise RuntimeError(
-            f"set {CHECKPOINT_CONF} to a shared folder before running iterative "
-            "or file-writing jobs")
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                f"set {CHECKPOINT_CONF} to a shared folder before running iterative "
+                "or file-writing jobs")
+        # A local-mode session runs on one machine, whose disk is then shared
+        # storage; give it a fresh folder of its own.
+        configured = tempfile.mkdtemp(prefix="weft-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 

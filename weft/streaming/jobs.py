@@ -9,20 +9,17 @@ from the last committed batch.  Sinks are chosen for exactly-once results:
   and each batch's changed rows are appended to an update table tagged with
   the batch id; :func:`latest_state` reads the newest row per key, so a
   batch replayed after a failure writes the same rows again harmlessly;
-* append-only results (deduplicated records, closed windows, parsed lines)
-  go to the Parquet file sink, whose commit log makes every file appear
-  exactly once.
+* deduplicated records are appended per batch with the batch id, and
+  replays collapse on read;
+* append-only results (closed windows, parsed lines) go to the Parquet file
+  sink, whose commit log makes every file appear exactly once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from weft.functions.tokens import whitespace_tokens
 from weft.sources.edges import parse_int_edges
@@ -95,38 +92,43 @@ def stream_follower_count(spark: SparkSession, source: str, table: str, checkpoi
 
 # ---------------------------------------------------------------- dedup
 
-_DEDUP_OUT = T.StructType([
-    T.StructField("src", T.LongType()), T.StructField("dst", T.LongType()),
-    T.StructField("created_at", T.TimestampType()), T.StructField("ingested_at", T.TimestampType())])
-_DEDUP_STATE = T.StructType([T.StructField("seen", T.BooleanType())])
+RECORD_KEY = ["src", "dst", "created_at"]
+
+
+def _append_new_records(sink: str):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        (batch.where(F.col("_first_batch") == F.col("_last_batch"))
+         .select(*RECORD_KEY, "ingested_at").withColumn("batch_id", F.lit(batch_id))
+         .write.mode("append").parquet(sink))
+    return write
 
 
-def _first_delivery(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit a record once: its earliest delivery in the first batch that
-    holds it; later deliveries only meet the stored flag."""
-    if state.exists:
-        for _ in batches:
-            pass
-        return
-    frame = pd.concat(list(batches), ignore_index=True)
-    first = frame.loc[[frame["ingested_at"].idxmin()], ["src", "dst", "created_at", "ingested_at"]]
-    state.update((True,))
-    yield first
+def read_dedup_sink(spark: SparkSession, sink: str) -> DataFrame:
+    """Sink contents; a batch replayed after a failure wrote identical rows
+    under the same batch id, which collapse here."""
+    return spark.read.parquet(sink).distinct().select(*RECORD_KEY, "ingested_at")
 
 
 def stream_dedup_follows(spark: SparkSession, source: str, sink: str, checkpoint: str,
                          files_per_trigger: int | None = 1) -> DataFrame:
-    """Pass each record ``(src, dst, created_at)`` (nulls equal) once,
-    keeping its earliest ``ingested_at``.  The seen-flag per record lives in
-    the state store, so the sink never receives a record twice, however far
-    apart its deliveries are."""
+    """Pass each record ``(src, dst, created_at)`` (nulls equal) once, with
+    its earliest ``ingested_at``.
+
+    A streaming aggregation keeps, per record, the earliest ingestion time
+    and the timestamps of the first and last micro-batch that held it
+    (Spark fixes ``current_timestamp()`` per batch and reuses it when a batch
+    is replayed).  In update mode a batch sees every record it touched; the
+    ones whose first and last batch are this batch are new and are appended
+    to the sink, so a record is emitted once however late its copies come.
+    All of it runs in the JVM; the state lives in the state store.
+    """
     follows = read_stream(spark, source, FOLLOW_SCHEMA, files_per_trigger)
-    firsts = (follows.select("src", "dst", "created_at", "ingested_at")
-              .groupBy("src", "dst", "created_at")
-              .applyInPandasWithState(_first_delivery, _DEDUP_OUT, _DEDUP_STATE, "append",
-                                      GroupStateTimeout.NoTimeout))
-    _run(firsts.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint)
-    return spark.read.parquet(sink)
+    seen = (follows.withColumn("_batch_ts", F.current_timestamp())
+            .groupBy(*RECORD_KEY)
+            .agg(F.min("ingested_at").alias("ingested_at"),
+                 F.min("_batch_ts").alias("_first_batch"), F.max("_batch_ts").alias("_last_batch")))
+    _run(seen.writeStream.outputMode("update").foreachBatch(_append_new_records(sink)), checkpoint)
+    return read_dedup_sink(spark, sink)
 
 
 # ---------------------------------------------------------------- windows
