@@ -20,6 +20,18 @@ def top_k(df: DataFrame, k: int, order: list[Column], cols: list[str]) -> DataFr
     return head.select(F.row_number().over(w).cast("int").alias("position"), *cols)
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once as a reliable checkpoint and read it back.
+
+    Used for intermediate tables that several branches of one plan consume
+    in different shapes, where Spark cannot reuse one exchange for all of
+    them; the checkpoint also cuts the lineage a lost executor would replay.
+    """
+    from weft.session import checkpoint_dir
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def fits(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` has at most ``max_rows`` rows; stops counting early."""
     return df.limit(max_rows + 1).count() <= max_rows
@@ -36,8 +48,6 @@ def maybe_broadcast(df: DataFrame, wanted: bool, max_rows: int = DEFAULT_BROADCA
 # Rows of one key on the left side of a join that one task takes before the
 # key is split into slices.
 DEFAULT_SLICE_ROWS = 20_000
-# Largest number of hot keys whose slice counts are broadcast.
-MAX_HOT_KEYS = 1_000_000
 
 
 def salted_join(left: DataFrame, right: DataFrame, key: str,
@@ -50,13 +60,12 @@ def salted_join(left: DataFrame, right: DataFrame, key: str,
     every right row of its key exactly once, so inner and left joins return
     exactly the plain join's rows, but no single task holds the whole
     product of a hot key.  The hot-key table has at most
-    ``rows(left) / slice_rows`` rows and is broadcast only when that is
-    small.
+    ``rows(left) / slice_rows`` rows; adaptive execution broadcasts it from
+    its measured size, with no extra job to count it first.
     """
     counts = left.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     hot = (counts.where(F.col("_n") > slice_rows)
            .select(key, F.ceil(F.col("_n") / F.lit(slice_rows)).cast("int").alias("_slices")))
-    hot = maybe_broadcast(hot, True, MAX_HOT_KEYS)
     row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
     lsalted = (left.join(hot, key, "left")
                .withColumn("_salt", F.when(F.col("_slices").isNull(), F.lit(0))

@@ -40,10 +40,8 @@ def approx_distinct_by(df: DataFrame, key: str, col: str, rsd: float = 0.01, nam
     rows out of the pair shuffle.  A sketched group whose estimate is below
     ``exact_below`` is counted exactly as well.
     """
-    from weft.operators.common import MAX_HOT_KEYS, maybe_broadcast
-
     rows = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    hot = maybe_broadcast(rows.where(F.col("_rows") > exact_rows).select(key), True, MAX_HOT_KEYS)
+    hot = rows.where(F.col("_rows") > exact_rows).select(key)
 
     def exact(part: DataFrame) -> DataFrame:
         return (part.select(key, col).distinct().groupBy(key)

@@ -22,7 +22,7 @@ import itertools
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weft.operators.common import DEFAULT_BROADCAST_ROWS, fits
+from weft.operators.common import DEFAULT_BROADCAST_ROWS, fits, materialize
 from weft.operators.graph import non_null
 
 STRATEGIES = ("auto", "shuffle", "broadcast")
@@ -87,8 +87,18 @@ def _check(strategy: str) -> None:
         raise ValueError(f"strategy must be one of {STRATEGIES}, got {strategy!r}")
 
 
-def _edges_with_maps(edges: DataFrame, strategy: str, max_rows: int) -> DataFrame:
-    oriented = oriented_edges(simple_edges(edges))
+class Prepared:
+    """The simple undirected edges and their orientation, each written once
+    so the branches of a pattern read them instead of re-aggregating the
+    edge table."""
+
+    def __init__(self, edges: DataFrame):
+        self.simple = materialize(simple_edges(edges))
+        self.oriented = materialize(oriented_edges(self.simple))
+
+
+def _edges_with_maps(prep: Prepared, strategy: str, max_rows: int) -> DataFrame:
+    oriented = prep.oriented
     maps = _side(_out_maps(oriented), strategy, max_rows)
     mu = maps.select(F.col("u"), F.col("out").alias("out_u"))
     mv = maps.select(F.col("u").alias("v"), F.col("out").alias("out_v"))
@@ -104,18 +114,18 @@ def triangle_count(edges: DataFrame, strategy: str = "auto",
     ``'shuffle'`` and ``'auto'`` leave the joins to the planner.
     """
     _check(strategy)
-    j = _edges_with_maps(edges, strategy, max_broadcast_rows)
+    j = _edges_with_maps(Prepared(edges), strategy, max_broadcast_rows)
     common = F.size(F.array_intersect(F.map_keys("out_u"), F.map_keys("out_v")))
     return j.agg(F.coalesce(F.sum(common), F.lit(0)).cast("bigint").alias("n"))
 
 
 def triangles(edges: DataFrame, strategy: str = "auto",
-              max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+              max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS, prep: Prepared | None = None) -> DataFrame:
     """Every triangle once as ``u, v, w`` with the directed multiplicities of
     its edges: ``uv``/``vu``, ``uw``/``wu``, ``vw``/``wv`` (rows in that
     direction)."""
     _check(strategy)
-    j = _edges_with_maps(edges, strategy, max_broadcast_rows)
+    j = _edges_with_maps(prep or Prepared(edges), strategy, max_broadcast_rows)
     t = j.select("u", "v", F.col("f").alias("uv"), F.col("b").alias("vu"), "out_u", "out_v",
                  F.explode(F.array_intersect(F.map_keys("out_u"), F.map_keys("out_v"))).alias("w"))
     return t.select(
@@ -135,10 +145,11 @@ def _permutations(columns: tuple[str, str, str] = ("u", "v", "w")) -> list[tuple
     return list(itertools.permutations(columns))
 
 
-def node_triangle_count(edges: DataFrame, strategy: str = "auto") -> DataFrame:
+def node_triangle_count(edges: DataFrame, strategy: str = "auto", prep: Prepared | None = None) -> DataFrame:
     """Triangles through every endpoint, 0 if none: ``id, triangles``."""
     from weft.operators.graph import endpoints
-    per_node = (triangles(edges, strategy).select(F.explode(F.array("u", "v", "w")).alias("id"))
+    prep = prep or Prepared(edges)
+    per_node = (triangles(edges, strategy, prep=prep).select(F.explode(F.array("u", "v", "w")).alias("id"))
                 .groupBy("id").agg(F.count(F.lit(1)).alias("triangles")))
     return (endpoints(edges).join(per_node, "id", "left")
             .select("id", F.coalesce("triangles", F.lit(0)).cast("bigint").alias("triangles")))
@@ -147,8 +158,9 @@ def node_triangle_count(edges: DataFrame, strategy: str = "auto") -> DataFrame:
 def clustering_coefficient(edges: DataFrame, strategy: str = "auto") -> DataFrame:
     """Local clustering coefficient: ``id, degree, triangles, coefficient``
     (null coefficient below degree 2)."""
-    deg = simple_degrees(simple_edges(edges))
-    t = node_triangle_count(edges, strategy)
+    prep = Prepared(edges)
+    deg = simple_degrees(prep.simple)
+    t = node_triangle_count(edges, strategy, prep)
     d = F.coalesce(F.col("degree"), F.lit(0)).cast("bigint")
     return (t.join(deg, "id", "left")
             .select("id", d.alias("degree"), "triangles",
@@ -159,14 +171,15 @@ def clustering_coefficient(edges: DataFrame, strategy: str = "auto") -> DataFram
 def edge_common_neighbors(edges: DataFrame, strategy: str = "auto") -> DataFrame:
     """Ids adjacent to both ends of every simple edge ``a < b``:
     ``a, b, common``.  ``common`` is the number of triangles on the edge."""
-    t = triangles(edges, strategy)
+    prep = Prepared(edges)
+    t = triangles(edges, strategy, prep=prep)
     on_edges = (t.select(F.explode(F.array(
         F.struct(F.least("u", "v").alias("a"), F.greatest("u", "v").alias("b")),
         F.struct(F.least("u", "w").alias("a"), F.greatest("u", "w").alias("b")),
         F.struct(F.least("v", "w").alias("a"), F.greatest("v", "w").alias("b")))).alias("e"))
         .groupBy(F.col("e.a").alias("a"), F.col("e.b").alias("b"))
         .agg(F.count(F.lit(1)).alias("common")))
-    simple = simple_edges(edges).select(F.col("x").alias("a"), F.col("y").alias("b"))
+    simple = prep.simple.select(F.col("x").alias("a"), F.col("y").alias("b"))
     return (simple.join(on_edges, ["a", "b"], "left")
             .select("a", "b", F.coalesce("common", F.lit(0)).cast("bigint").alias("common")))
 
@@ -179,7 +192,8 @@ def triangle_edges(edges: DataFrame, strategy: str = "auto") -> DataFrame:
     self-following end (which is its own neighbour); ``(a, a)`` qualifies for
     every self-following ``a``.
     """
-    t = triangles(edges, strategy)
+    prep = Prepared(edges)
+    t = triangles(edges, strategy, prep=prep)
     in_tri = t.select(F.explode(F.array(
         F.struct(F.col("u").alias("a"), F.col("v").alias("b")),
         F.struct(F.col("v").alias("a"), F.col("u").alias("b")),
@@ -188,7 +202,7 @@ def triangle_edges(edges: DataFrame, strategy: str = "auto") -> DataFrame:
         F.struct(F.col("v").alias("a"), F.col("w").alias("b")),
         F.struct(F.col("w").alias("a"), F.col("v").alias("b")))).alias("e")).select("e.a", "e.b")
     lp = loops(edges).select("id")
-    simple = simple_edges(edges)
+    simple = prep.simple
     looped_x = simple.join(lp.withColumnRenamed("id", "x"), "x", "left_semi")
     looped_y = simple.join(lp.withColumnRenamed("id", "y"), "y", "left_semi")
     looped_edges = looped_x.unionByName(looped_y).select(F.inline(F.array(
@@ -202,12 +216,13 @@ def ordered_triangle_triples(edges: DataFrame, strategy: str = "auto") -> DataFr
     """Distinct ``(a, b, c)`` with ``(a, b), (a, c), (b, c)`` in U and
     ``c != b``: the six orderings of every triangle, plus ``(a, a, c)`` and
     ``(a, c, a)`` for each self-following ``a`` and neighbour ``c != a``."""
-    t = triangles(edges, strategy)
+    prep = Prepared(edges)
+    t = triangles(edges, strategy, prep=prep)
     perms = t.select(F.inline(F.array(*[
         F.struct(F.col(p).alias("a"), F.col(q).alias("b"), F.col(r).alias("c"))
         for p, q, r in _permutations()])))
     lp = loops(edges).select("id")
-    simple = simple_edges(edges)
+    simple = prep.simple
     nbrs = simple.select(F.inline(F.array(
         F.struct(F.col("x").alias("id"), F.col("y").alias("c")),
         F.struct(F.col("y").alias("id"), F.col("x").alias("c")))))
