@@ -6,7 +6,7 @@ from conftest import edges_df
 from weft.operators import graph as g
 from weft.operators import triangles as t
 
-# (edges, G4 rows, G6, G7 rows, G8 rows, G9 rows, G10)
+# (edges, wedge rows, triad matches, triad rows, ordered triples, triangle pairs, triangles)
 PATTERNS = {
     "path": ([(1, 2), (2, 3)], 2, 0, 0, 0, 0, 0),
     "cycle": ([(1, 2), (2, 3), (3, 1)], 3, 0, 0, 6, 6, 1),
@@ -25,34 +25,34 @@ def _brute(pairs):
     s = set(e)
     u = s | {(b, a) for a, b in s}
     ids = {x for p in u for x in p}
-    g4 = sum(1 for (a, b), (c, d) in itertools.product(e, e) if b == d)
-    g6 = sum(1 for (a, b), (c, d), (x, y) in itertools.product(e, e, e) if b == d and x == c and y == a)
-    g7 = {(a, b, c) for (a, b) in s for (c, d) in s if d == b and (a, c) in s}
-    g8 = {(a, b, c) for (a, b) in u for (x, c) in u if x == a and c != b and (b, c) in u}
-    g9 = {(a, b) for (a, b) in u if any((m, a) in u and (m, b) in u for m in ids)}
+    wedges = sum(1 for (a, b), (c, d) in itertools.product(e, e) if b == d)
+    matches = sum(1 for (a, b), (c, d), (x, y) in itertools.product(e, e, e) if b == d and x == c and y == a)
+    triads = {(a, b, c) for (a, b) in s for (c, d) in s if d == b and (a, c) in s}
+    triples = {(a, b, c) for (a, b) in u for (x, c) in u if x == a and c != b and (b, c) in u}
+    pairs_in = {(a, b) for (a, b) in u if any((m, a) in u and (m, b) in u for m in ids)}
     simple = {(min(a, b), max(a, b)) for a, b in u if a != b}
-    g10 = sum(1 for x, y, z in itertools.combinations(sorted(ids), 3)
+    tri = sum(1 for x, y, z in itertools.combinations(sorted(ids), 3)
               if (x, y) in simple and (y, z) in simple and (x, z) in simple)
-    return g4, g6, g7, g8, g9, g10
+    return wedges, matches, triads, triples, pairs_in, tri
 
 
 @pytest.mark.parametrize("name", sorted(PATTERNS))
 def test_pattern_table(spark, name):
-    pairs, g4, g6, g7, g8, g9, g10 = PATTERNS[name]
+    pairs, wedges, matches, triads, triples, pairs_in, tri = PATTERNS[name]
     df = edges_df(spark, pairs)
-    b4, b6, b7, b8, b9, b10 = _brute(pairs)
-    assert (b4, b6, len(b7), len(b8), len(b9), b10) == (g4, g6, g7, g8, g9, g10)
-    assert g.common_target_wedges(df).count() == g4
-    assert g.common_target_wedges(df, slice_rows=1).count() == g4
-    assert t.transitive_triad_count(df).first()["n"] == g6
-    assert {tuple(r) for r in t.transitive_triads(df).collect()} == b7
-    assert {tuple(r) for r in t.ordered_triangle_triples(df).collect()} == b8
-    assert {tuple(r) for r in t.triangle_edges(df).collect()} == b9
+    want_wedges, want_matches, want_triads, want_triples, want_pairs, want_tri = _brute(pairs)
+    assert (want_wedges, want_matches, len(want_triads), len(want_triples), len(want_pairs), want_tri) == (wedges, matches, triads, triples, pairs_in, tri)
+    assert g.common_target_wedges(df).count() == wedges
+    assert g.common_target_wedges(df, slice_rows=1).count() == wedges
+    assert t.transitive_triad_count(df).first()["n"] == matches
+    assert {tuple(r) for r in t.transitive_triads(df).collect()} == want_triads
+    assert {tuple(r) for r in t.ordered_triangle_triples(df).collect()} == want_triples
+    assert {tuple(r) for r in t.triangle_edges(df).collect()} == want_pairs
     for strategy in t.STRATEGIES:
-        assert t.triangle_count(df, strategy).first()["n"] == g10
+        assert t.triangle_count(df, strategy).first()["n"] == tri
 
 
-def test_contract_examples(spark):
+def test_documented_examples(spark):
     df = edges_df(spark, [(1, 2), (2, 3), (1, 3)])
     assert [tuple(r) for r in t.transitive_triads(df).collect()] == [(1, 3, 2)]
     loop = edges_df(spark, [(1, 2), (2, 2)])

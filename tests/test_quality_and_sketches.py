@@ -14,6 +14,7 @@ def _follows(spark, rows):
 
 
 def test_quarantine_and_clean(spark, out_dir):
+    # made-up raw lines and follow records
     lines = spark.createDataFrame([("f", 1, "1,2"), ("f", 2, "1,"), ("f", 3, "3,4,5"), ("g", 1, "x")],
                                   "file string, line_no bigint, line string")
     counts = quality.edge_line_quarantine_job(lines, out_dir + "/e", out_dir + "/q")
@@ -32,6 +33,7 @@ def test_quarantine_and_clean(spark, out_dir):
 
 
 def test_upsert_is_idempotent(spark, out_dir):
+    # made-up follow records over four ingestion days
     d = dt.timedelta(days=1)
     rows = [(1, 9, T0, T0), (2, 9, T0, T0), (1, 9, T0, T0 + d), (1, 9, T0, T0 + 2 * d),
             (3, 8, T0, T0 + 2 * d), (8, 8, T0, T0 + 2 * d), (5, None, T0, T0 + 3 * d)]

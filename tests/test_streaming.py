@@ -15,6 +15,7 @@ FOLLOW = "src bigint, dst bigint, created_at timestamp, ingested_at timestamp, c
 
 
 def test_dedup_keeps_first_delivery(spark, out_dir):
+    # made-up follow records, delivered in two files
     src = out_dir + "/in"
     # the same record twice in one file and again in a later file
     _write_files(spark, src, [
@@ -27,6 +28,7 @@ def test_dedup_keeps_first_delivery(spark, out_dir):
 
 
 def test_hourly_windows_and_late_rows(spark, out_dir):
+    # made-up follow records; the last two files are end-of-input markers
     src = out_dir + "/in"
     h = dt.timedelta(hours=1)
     _write_files(spark, src, [
@@ -44,6 +46,7 @@ def test_hourly_windows_and_late_rows(spark, out_dir):
 
 
 def test_counts_and_parse(spark, out_dir):
+    # made-up text and raw edge lines
     lines = "line_id bigint, file string, line_no int, line string"
     _write_files(spark, out_dir + "/text", [[(1, "f", 1, "a b a")], [(2, "f", 2, "b\tc ")]], lines)
     words = {r.word: r.n for r in jobs.stream_word_count(spark, out_dir + "/text", out_dir + "/wt",

@@ -25,18 +25,18 @@ def _counts(tokens):
 
 
 def test_each_line_alone(spark):
-    for line, t1, t2 in CASES:
+    for line, by_space_runs, by_single_space in CASES:
         df = lines_df(spark, [line])
-        assert {r.word: r.n for r in word_count(df).collect()} == _counts(t1), repr(line)
-        assert {r.word: r.n for r in word_count_single_space(df).collect()} == _counts(t2), repr(line)
+        assert {r.word: r.n for r in word_count(df).collect()} == _counts(by_space_runs), repr(line)
+        assert {r.word: r.n for r in word_count_single_space(df).collect()} == _counts(by_single_space), repr(line)
 
 
 def test_all_lines_together(spark):
     df = lines_df(spark, [c[0] for c in CASES] * 3)
-    t1 = [t for c in CASES for t in c[1]] * 3
-    t2 = [t for c in CASES for t in c[2]] * 3
-    assert {r.word: r.n for r in word_count(df).collect()} == _counts(t1)
-    assert {r.word: r.n for r in word_count_single_space(df).collect()} == _counts(t2)
+    by_space_runs = [t for c in CASES for t in c[1]] * 3
+    by_single_space = [t for c in CASES for t in c[2]] * 3
+    assert {r.word: r.n for r in word_count(df).collect()} == _counts(by_space_runs)
+    assert {r.word: r.n for r in word_count_single_space(df).collect()} == _counts(by_single_space)
 
 
 def test_by_file_sums_to_total(spark):

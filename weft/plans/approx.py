@@ -13,7 +13,7 @@ from weft.plans.text import lines
 
 QUANTILES = (0.5, 0.9, 0.99, 0.999)
 
-# Reference SQL (DuckDB) for who_to_follow over a view ``follow_edges``.
+# DuckDB SQL stating the expected result, for who_to_follow over a view ``follow_edges``.
 WHO_TO_FOLLOW_SQL = """
 WITH s AS (SELECT DISTINCT src, dst FROM follow_edges WHERE dst IS NOT NULL AND src <> dst),
 sc AS (SELECT p.src AS a, q.dst AS b, count(*) AS score FROM s p JOIN s q ON p.dst = q.src

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from weft.operators import degrees as ops
 from weft.tables import load
 
-# Reference SQL (DuckDB) over views ``follow_edges`` and ``user_nodes``.
+# DuckDB SQL stating the expected result, over views ``follow_edges`` and ``user_nodes``.
 FOLLOWER_COUNT_SQL = """
 SELECT n.id, coalesce(c.followers, 0)::BIGINT AS followers
 FROM (SELECT DISTINCT id FROM user_nodes) n

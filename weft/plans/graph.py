@@ -8,7 +8,7 @@ from weft.operators import graph as g
 from weft.operators import triangles as t
 from weft.plans.followers import edges
 
-# Reference SQL (DuckDB) over a view ``follow_edges``.
+# DuckDB SQL stating the expected result, over a view ``follow_edges``.
 _E = "(SELECT src, dst FROM follow_edges WHERE dst IS NOT NULL)"
 _S = f"(SELECT DISTINCT src, dst FROM {_E})"
 _U = f"(SELECT src AS x, dst AS y FROM {_E} UNION SELECT dst, src FROM {_E})"

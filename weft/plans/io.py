@@ -14,7 +14,7 @@ from weft.sources.edges import parse_string_edges, read_edges, read_nodes, read_
 from weft.sources.text import read_lines
 from weft.tables import load
 
-# Reference SQL (DuckDB) over a view ``edge_lines``.
+# DuckDB SQL stating the expected result, over a view ``edge_lines``.
 READ_EDGES_STRING_DROP_SQL = """
 SELECT file, line_no, split_part(line, ',', 1) AS src, split_part(line, ',', 2) AS dst
 FROM edge_lines WHERE regexp_matches(line, '^[^,]*,[^,]+,*$')
@@ -40,6 +40,16 @@ def read_edge_files(spark: SparkSession, path: str) -> DataFrame:
     return read_edges(spark, path, id_type="long", on_bad="fail")
 
 
+def read_line_files(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of text files, split at line feeds only."""
+    return read_lines(spark, path)
+
+
+def read_inferred_edge_files(spark: SparkSession, path: str) -> DataFrame:
+    """Headerless CSV edges with column types inferred from the data."""
+    return read_edges(spark, path, infer=True)
+
+
 def read_node_files(spark: SparkSession, path: str) -> DataFrame:
     return read_nodes(spark, path)
 

@@ -334,7 +334,7 @@ if __name__ == "__main__":
     sys.exit(main())
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected-result SQL
 
 # Followers over raw lines with text ids (DuckDB), views ``user_nodes``, ``edge_lines``.
 FOLLOWER_COUNT_JOB_SQL = """
@@ -350,10 +350,10 @@ def _count_of(sql: str, name: str = "n") -> str:
     return f"SELECT count(*)::BIGINT AS {name} FROM ({sql})"
 
 
-def _reference_counts():
+def _count_queries():
     from weft.plans import graph
     return (_count_of(graph.TRANSITIVE_TRIADS_SQL), _count_of(graph.ORDERED_TRIANGLE_TRIPLES_SQL),
             f"SELECT pairs, (pairs // 3)::BIGINT AS reported FROM ({_count_of(graph.TRIANGLE_EDGES_SQL, 'pairs')})")
 
 
-TRANSITIVE_TRIADS_JOB_SQL, ORDERED_TRIANGLE_TRIPLES_JOB_SQL, TRIANGLE_EDGES_JOB_SQL = _reference_counts()
+TRANSITIVE_TRIADS_JOB_SQL, ORDERED_TRIANGLE_TRIPLES_JOB_SQL, TRIANGLE_EDGES_JOB_SQL = _count_queries()

@@ -68,6 +68,15 @@ def clean_follow_edges(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- upsert
 
+MICROS_PER_DAY = 86_400_000_000
+
+
+def utc_day(ts: str) -> F.Column:
+    """``yyyy-MM-dd`` of the UTC day of ``ts``, whatever the session time zone."""
+    days = F.floor(F.unix_micros(F.col(ts)) / F.lit(MICROS_PER_DAY)).cast("int")
+    return F.date_format(F.date_add(F.lit("1970-01-01").cast("date"), days), "yyyy-MM-dd")
+
+
 _MERGE_LOG = T.StructType([
     T.StructField("batch", T.StringType()), T.StructField("commit", T.StringType()),
     T.StructField("pairs", T.StringType()), T.StructField("counts", T.StringType())])
@@ -109,7 +118,7 @@ def merge_daily_batches(edges: DataFrame, table_dir: str, max_batches: int | Non
     spark = edges.sparkSession
     log = merged_batches(spark, table_dir)
     done = {r["batch"] for r in log}
-    day = F.date_format(F.to_date("ingested_at"), "yyyy-MM-dd")
+    day = utc_day("ingested_at")
     batches = sorted(r[0] for r in edges.select(day.alias("d")).distinct().collect())
     pending = [b for b in batches if b not in done]
     if max_batches is not None:
@@ -143,12 +152,12 @@ def follower_count_upsert(spark: SparkSession, root: str) -> DataFrame:
     then everything left, then a repeated run that must change nothing."""
     edges = load(spark, root, "follow_edges")
     table_dir = new_work_path(spark, "follower_table")
-    n_days = edges.select(F.to_date("ingested_at")).distinct().count()
+    n_days = edges.select(utc_day("ingested_at")).distinct().count()
     merge_daily_batches(edges, table_dir, max_batches=max(1, n_days // 3))
     merge_daily_batches(edges, table_dir)
     return merge_daily_batches(edges, table_dir)
 
-# Reference SQL (DuckDB) over a view ``follow_edges``.
+# DuckDB SQL stating the expected result, over a view ``follow_edges``.
 FOLLOWER_COUNT_UPSERT_SQL = """
 SELECT dst AS id, count(DISTINCT src)::BIGINT AS followers FROM follow_edges
 WHERE dst IS NOT NULL GROUP BY dst

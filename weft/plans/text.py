@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from weft.operators import text as ops
 from weft.tables import load
 
-# Reference SQL (DuckDB) for the word queries, over a view ``text_lines``.
+# DuckDB SQL stating the expected result, for the word queries, over a view ``text_lines``.
 WHITESPACE_TOKENS_SQL = (
     "SELECT file, unnest(regexp_split_to_array(line, '[ \\t\\n\\r\\f]+')) AS word FROM text_lines")
 

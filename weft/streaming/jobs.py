@@ -152,8 +152,9 @@ def stream_hourly_new_followers(spark: SparkSession, source: str, sink: str, lat
     follows = read_stream(spark, source, FOLLOW_SCHEMA, files_per_trigger).withWatermark(
         "created_at", f"{ALLOWED_LATENESS_HOURS + 1} hours")
     usable = follows.where(F.col("dst").isNotNull() & F.col("created_at").isNotNull())
-    deadline = F.date_trunc("hour", "created_at") + F.expr(
-        f"INTERVAL {1 + ALLOWED_LATENESS_HOURS} HOURS")
+    hour = F.lit(3_600_000_000)
+    window_start = F.timestamp_micros(F.floor(F.unix_micros("created_at") / hour) * hour)
+    deadline = window_start + F.expr(f"INTERVAL {1 + ALLOWED_LATENESS_HOURS} HOURS")
     on_time = usable.where(F.col("ingested_at") <= deadline)
     counts = (on_time.groupBy(F.col("dst").alias("id"), F.window("created_at", HOUR).alias("w"))
               .agg(F.count(F.lit(1)).alias("follows"))
