@@ -76,10 +76,12 @@ def _out_maps(oriented: DataFrame) -> DataFrame:
                 F.struct("v", F.struct("f", "b")))).alias("out")))
 
 
-def _side(df: DataFrame, strategy: str, max_rows: int) -> DataFrame:
-    if strategy == "broadcast" and fits(df, max_rows):
-        return F.broadcast(df)
-    return df
+def _side(maps: DataFrame, entries: DataFrame, strategy: str, max_entries: int) -> DataFrame:
+    """Broadcast the neighbour maps only when asked and when their total
+    number of entries (one per oriented edge) is proven small."""
+    if strategy == "broadcast" and fits(entries, max_entries):
+        return F.broadcast(maps)
+    return maps
 
 
 def _check(strategy: str) -> None:
@@ -99,7 +101,7 @@ class Prepared:
 
 def _edges_with_maps(prep: Prepared, strategy: str, max_rows: int) -> DataFrame:
     oriented = prep.oriented
-    maps = _side(_out_maps(oriented), strategy, max_rows)
+    maps = _side(_out_maps(oriented), oriented, strategy, max_rows)
     mu = maps.select(F.col("u"), F.col("out").alias("out_u"))
     mv = maps.select(F.col("u").alias("v"), F.col("out").alias("out_v"))
     return oriented.join(mu, "u").join(mv, "v")
@@ -109,8 +111,8 @@ def triangle_count(edges: DataFrame, strategy: str = "auto",
                    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Undirected triangles on three distinct ids, each once: one row ``n``.
 
-    ``strategy='broadcast'`` broadcasts the out-neighbour maps when their
-    node count is at most ``max_broadcast_rows`` (else it shuffles);
+    ``strategy='broadcast'`` broadcasts the out-neighbour maps when they hold
+    at most ``max_broadcast_rows`` entries in all (else it shuffles);
     ``'shuffle'`` and ``'auto'`` leave the joins to the planner.
     """
     _check(strategy)
