@@ -220,13 +220,6 @@ def pagerank_pass(graph: RankGraph, state: DataFrame, damping: float = DAMPING,
     return base.select("id", "out", rank.alias("rank"), "prev")
 
 
-def l1_change(new: DataFrame, old: DataFrame) -> float:
-    """Sum of absolute rank changes between two states of the same pages."""
-    d = new.select("id", F.col("rank").alias("r1")).join(old.select("id", F.col("rank").alias("r0")), "id")
-    value = d.agg(F.sum(F.abs(F.col("r1") - F.col("r0")))).first()[0]
-    return float(value or 0.0)
-
-
 def iterate(graph: RankGraph, state: DataFrame, damping: float = DAMPING,
             iterations: int | None = 10, tol: float | None = None,
             max_iterations: int = 1000, check_every: int = 4,
