@@ -15,7 +15,6 @@ def spark():
     session = build_session("local[4]", "weft-tests", {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
-        "spark.checkpoint.dir": tempfile.mkdtemp(prefix="run-", dir="/tmp"),
     })
     session.sparkContext.setLogLevel("ERROR")
     yield session
