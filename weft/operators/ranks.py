@@ -193,30 +193,27 @@ def pass_stats(state: DataFrame) -> tuple[float, float]:
     return float(row["d"]), float(row["change"])
 
 
-def pagerank_pass(graph: RankGraph, state: DataFrame, damping: float = DAMPING,
-                  dangling_mass: float | None = None) -> DataFrame:
+def pagerank_pass(graph: RankGraph, state: DataFrame, damping: float = DAMPING) -> DataFrame:
     """One pass: ``r'(p) = (1-d)/N + d * (sum r(q) w(q,p) / out(q) + D/N)``
     where ``D`` is the rank held by pages without out-links.
 
-    The links are partitioned by ``src`` once, so only the page shares are
-    shuffled to meet them; the sums per target are combined map-side before
-    the shuffle that brings them to their pages.  ``dangling_mass`` (``D``)
-    is passed in when known; otherwise it is attached as a one-row
-    aggregate.
+    The links are partitioned by ``src`` and cached once, so only the page
+    shares (one row per page) move to meet them, and both joins are
+    shuffled hash joins that build on the per-page side: the links are never
+    sorted.  Sums per target are combined map-side before their shuffle.
+    ``D`` is a one-row aggregate attached by a broadcast cross join.
     """
     n = float(graph.n)
     share = state.where(F.col("out") > 0).select(F.col("id").alias("src"),
                                                   (F.col("rank") / F.col("out")).alias("share"))
-    incoming = (graph.links.join(share, "src")
+    incoming = (graph.links.join(share.hint("shuffle_hash"), "src")
                 .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("w") * F.col("share")).alias("s")))
-    base = state.select("id", "out", F.col("rank").alias("prev")).join(incoming, "id", "left")
-    if dangling_mass is None:
-        dangling = state.where(F.col("out") == 0).agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("dmass"))
-        base = base.crossJoin(F.broadcast(dangling))
-        dmass = F.col("dmass")
-    else:
-        dmass = F.lit(dangling_mass)
-    rank = F.lit((1 - damping) / n) + F.lit(damping) * (F.coalesce("s", F.lit(0.0)) + dmass / F.lit(n))
+    dangling = state.where(F.col("out") == 0).agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("dmass"))
+    base = (state.select("id", "out", F.col("rank").alias("prev"))
+            .join(incoming.hint("shuffle_hash"), "id", "left")
+            .crossJoin(F.broadcast(dangling)))
+    rank = (F.lit((1 - damping) / n)
+            + F.lit(damping) * (F.coalesce("s", F.lit(0.0)) + F.col("dmass") / F.lit(n)))
     return base.select("id", "out", rank.alias("rank"), "prev")
 
 
