@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,15 +22,17 @@ def top_k(df: DataFrame, k: int, order: list[Column], cols: list[str]) -> DataFr
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once as a reliable checkpoint and read it back.
+    """Compute ``df`` once and keep it (memory, spilling to disk).
 
     Used for intermediate tables that several branches of one plan consume
     in different shapes, where Spark cannot reuse one exchange for all of
-    them; the checkpoint also cuts the lineage a lost executor would replay.
+    them.  The kept table has measured sizes, so the planner can still
+    choose broadcasts from it; a lost executor recomputes its part from the
+    short lineage (one scan and one aggregation).
     """
-    from weft.session import checkpoint_dir
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept.count()
+    return kept
 
 
 def fits(df: DataFrame, max_rows: int) -> bool:

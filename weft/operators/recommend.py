@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from weft.operators.common import DEFAULT_SLICE_ROWS, salted_join
+from weft.operators.common import DEFAULT_SLICE_ROWS, materialize, salted_join
 
 
 def follow_set(edges: DataFrame) -> DataFrame:
@@ -19,11 +19,12 @@ def who_to_follow(edges: DataFrame, k: int = 10, slice_rows: int = DEFAULT_SLICE
 
     ``score`` is the number of accounts ``m`` with ``a -> m -> b``; accounts
     already followed and ``a`` itself are excluded; ties go to the smaller
-    id.  The two-hop join splits popular middle accounts into slices, and
-    the per-account cut is a window rank that Spark applies partially
-    before the shuffle.
+    id.  The follow set is written once and read by every branch; the
+    two-hop join splits popular middle accounts into slices, and the
+    per-account cut is a window rank that Spark applies partially before
+    the shuffle.
     """
-    s = follow_set(edges)
+    s = materialize(follow_set(edges))
     first = s.select(F.col("src").alias("a"), F.col("dst").alias("m"))
     second = s.select(F.col("src").alias("m"), F.col("dst").alias("b"))
     paths = salted_join(first, second, "m", slice_rows).where(F.col("a") != F.col("b"))
@@ -58,7 +59,7 @@ def similar_accounts(edges: DataFrame, min_followers: int = 5, threshold: float
     dropping pairs whose set sizes alone rule out the threshold, by joining
     the smaller follower set against the larger.
     """
-    f = follower_sets(edges, min_followers)
+    f = materialize(follower_sets(edges, min_followers))
     n_hash = bands * rows
     sig = f.groupBy("x").agg(*[F.min(F.xxhash64(F.lit(seed * 1000 + i), "src")).alias(f"h{i}")
                                for i in range(n_hash)])

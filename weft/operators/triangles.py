@@ -243,7 +243,7 @@ def transitive_triads(edges: DataFrame, strategy: str = "auto") -> DataFrame:
                for a, b, c in _permutations()]
     distinct_part = (t.select(F.explode(F.filter(F.array(*structs), lambda s: s.isNotNull())).alias("t"))
                      .select("t.a", "t.b", "t.c"))
-    s = non_null(edges).select("src", "dst").distinct()
+    s = materialize(non_null(edges).select("src", "dst").distinct())
     lp = loops(edges).select("id")
     # a = c: a loops and a -> b (b may be a).
     a_eq_c = s.join(lp.withColumnRenamed("id", "src"), "src", "left_semi").select(
