@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weft.operators.common import DEFAULT_SLICE_ROWS, maybe_broadcast, salted_join
+from weft.operators.common import DEFAULT_SLICE_ROWS, materialize, maybe_broadcast, salted_join
 
 
 def non_null(edges: DataFrame) -> DataFrame:
@@ -73,7 +73,7 @@ def common_target_wedges(edges: DataFrame, broadcast: bool = False,
 def common_neighbor_pairs(edges: DataFrame, slice_rows: int = DEFAULT_SLICE_ROWS) -> DataFrame:
     """Distinct ordered pairs sharing an undirected neighbour, each account
     paired with itself included: ``a, b``."""
-    u = undirected_pairs(edges)
+    u = materialize(undirected_pairs(edges))
     left = u.select(F.col("src").alias("m"), F.col("dst").alias("a"))
     right = u.select(F.col("src").alias("m"), F.col("dst").alias("b"))
     return salted_join(left, right, "m", slice_rows).select("a", "b").distinct()
