@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weft.llm import byte_bpe, chat, fingerprint, packing, quality, repeats, rules, toxicity
+from weft.llm import byte_bpe, chat, fingerprint, jaccard, packing, passages, quality, repeats, rules, toxicity
 from weft.tables import load
 
 
@@ -63,3 +63,13 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity and toxic words of every text, learnt from the labelled ones."""
     return toxicity.classified(load(spark, folder, "documents"), load(spark, folder, "labels"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of texts linked by a shingle similarity of at least 0.8."""
+    return jaccard.similar_groups(load(spark, folder, "documents")).select("doc_id", "n_shingles", "component_id")
+
+
+def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of at least 50 words that nearly repeat an earlier text's."""
+    return passages.near_repeats(load(spark, folder, "documents"))

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weft.llm.storage import stored
-from weft.llm.textops import mix, prefix_hash, slices, span_hash, text_bytes
+from weft.llm.textops import mix, prefix_hash, slices, span_hash, text_bytes, window_minima
 
 LENGTH = 100
 GRAM = 37
@@ -41,28 +41,10 @@ _SPAN = "doc bigint, place bigint, n int, whole boolean"
 
 def _names(prefix: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
     """Anchor name, stretch name, first and last string of every sampled suffix."""
-    size = len(prefix) - 1
-    if size < LENGTH:
-        return (np.zeros(0, np.uint64),) * 2 + (np.zeros(0, np.int64),) * 2
-    at = np.arange(size - GRAM + 1)
+    at = np.arange(max(len(prefix) - GRAM, 0))
     gram = span_hash(prefix, at, at + GRAM)
-    lowest = (gram & ~_AT) | at.astype(np.uint64)
-    width = 1
-    while width < LENGTH - GRAM + 1:
-        step = min(width, LENGTH - GRAM + 1 - width)
-        lowest = np.minimum(lowest[:-step], lowest[step:])
-        width += step
-    whole = np.zeros(size + 1, np.int32)
-    sizes = np.diff(bounds)
-    np.add.at(whole, bounds[:-1][sizes >= LENGTH], 1)
-    np.add.at(whole, bounds[1:][sizes >= LENGTH] - LENGTH + 1, -1)
-    start = np.flatnonzero(np.cumsum(whole[:-1]))
-    if not len(start):
-        return (np.zeros(0, np.uint64),) * 2 + (np.zeros(0, np.int64),) * 2
-    anchor = (lowest[start] & _AT).astype(np.int64)
-    new = np.flatnonzero(np.diff(anchor, prepend=-1))
-    first, last = start[new], start[np.append(new[1:], len(start)) - 1]
-    return gram[anchor[new]], span_hash(prefix, first, last + LENGTH), first, last
+    anchor, first, last = window_minima(gram, bounds, LENGTH - GRAM + 1, LENGTH)
+    return gram[anchor], span_hash(prefix, first, last + LENGTH), first, last
 
 
 def _suffixes(name: np.ndarray, stretch: np.ndarray, doc: np.ndarray, place: np.ndarray, n: np.ndarray) -> pa.RecordBatch:

@@ -68,7 +68,7 @@ def statistics(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda x: F.translate(x, BLANKS, "") != "")
     return docs.select(
-        F.col("doc_id").cast("bigint").alias("doc_id"), "lang", "source",
+        F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64(text).alias("text_key"), "lang", "source",
         let(F.array_remove(F.split(F.translate(text, BLANKS, " " * len(BLANKS)), " "), ""), lambda w: F.struct(
             F.size(w).cast("bigint").alias("n_words"), repeated_words(w).cast("bigint").alias("n_repeat_words"))).alias("w"),
         F.length(F.translate(text, BLANKS, "")).cast("bigint").alias("word_chars"),
@@ -122,6 +122,13 @@ def _distance() -> Column:
     return sum((gap[i] * gap[j] * F.col("inverse")[i * n + j] for i in range(n) for j in range(n)), F.lit(0.0))
 
 
+def kept_rows(docs: DataFrame, cut: float = CUT) -> DataFrame:
+    """The rows of ``docs`` that :func:`verdicts` keeps, with all their columns."""
+    good = verdicts(docs, cut).where("kept").select(F.col("doc_id").alias("id_"), F.col("text_key").alias("key_"))
+    return docs.join(good, docs["doc_id"].eqNullSafe(good["id_"]) & (
+        F.xxhash64(F.coalesce(docs["text"], F.lit(""))) == good["key_"]), "left_semi")
+
+
 def verdicts(docs: DataFrame, cut: float = CUT) -> DataFrame:
     """Statistics and verdict for every row of ``doc_id, text, lang, source``.
 

@@ -147,3 +147,33 @@ def shingle_sets(column: pa.Array, lower: bool = False,
     hashes, at = shingles(span_hash(prefix_hash(data, code), start, end), word_bounds, size)
     for a, b in zip(at[:-1], at[1:], strict=True):
         yield np.unique(hashes[a:b])
+
+
+def window_minima(values: np.ndarray, bounds: np.ndarray, width: int, span: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Lowest value of every window of ``width`` values, by runs of windows.
+
+    Windows start at every position from which ``span`` positions lie inside
+    one document of ``bounds``.  Returns the place of the lowest value (the
+    first, between equals) and the first and last start it stands for.  Values
+    are compared by their upper 28 bits.
+    """
+    none = np.zeros(0, np.int64)
+    if len(values) < width:
+        return none, none, none
+    place = np.uint64((1 << 36) - 1)
+    lowest = (values & ~place) | np.arange(len(values), dtype=np.uint64)
+    done = 1
+    while done < width:
+        step = min(done, width - done)
+        lowest = np.minimum(lowest[:-step], lowest[step:])
+        done += step
+    inside = np.zeros(bounds[-1] + 1, np.int32)
+    long = np.diff(bounds) >= span
+    np.add.at(inside, bounds[:-1][long], 1)
+    np.add.at(inside, bounds[1:][long] - span + 1, -1)
+    start = np.flatnonzero(np.cumsum(inside[:-1]))
+    if not len(start):
+        return none, none, none
+    at = (lowest[start] & place).astype(np.int64)
+    new = np.flatnonzero(np.diff(at, prepend=-1))
+    return at[new], start[new], start[np.append(new[1:], len(start)) - 1]

@@ -21,20 +21,26 @@ from pyspark.sql import functions as F
 from weft.llm.labels import SAMPLE_ROWS, held_out, learning_rows
 from weft.llm.textops import LOWER_CODE, prefix_hash, slices, span_hash, text_bytes, words
 
-MIN_DOCUMENTS = 5
 LEXICON = 4000
-SURE = 2.0
+STEM = 5
+SURE = 7.0  # standard deviations above the share that chance would give
 STRETCH = 512
 _MARKS = np.ones(256, bool)
 _MARKS[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256), ord("'")]] = False
 
 
 def tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Hash without case, start and end byte of each run of letters and digits,
-    and the documents' bounds in them."""
+    """Names, start and end byte of each run of letters and digits, and the
+    documents' bounds in them.
+
+    A token has two names without case, the hashes of the word and of its
+    first ``STEM`` bytes, which inflected forms share.
+    """
     data, bounds = text_bytes(column)
     start, end, at = words(data, bounds, _MARKS)
-    return span_hash(prefix_hash(data, LOWER_CODE), start, end), start - np.repeat(bounds[:-1], np.diff(at)), \
+    prefix = prefix_hash(data, LOWER_CODE)
+    names = np.stack([span_hash(prefix, start, end), ~span_hash(prefix, start, np.minimum(end, start + STEM))], axis=1)
+    return names, start - np.repeat(bounds[:-1], np.diff(at)), \
         end - np.repeat(bounds[:-1], np.diff(at)), at
 
 
@@ -79,10 +85,11 @@ class ToxicChain:
     transition: np.ndarray
     document: np.ndarray
 
-    def index(self, hashes: np.ndarray) -> np.ndarray:
-        at = np.searchsorted(self.lexicon, hashes)
-        known = np.append(self.lexicon, 0)[at] == hashes
-        return np.where(known & (at < len(self.lexicon)), at, len(self.lexicon))
+    def index(self, names: np.ndarray) -> np.ndarray:
+        """Row of each token's weights: its word's or else its stem's."""
+        at = np.searchsorted(self.lexicon, names)
+        at = np.where(np.append(self.lexicon, 0)[at] == names, at, len(self.lexicon))
+        return np.minimum(np.where(at[:, 0] < len(self.lexicon), at[:, 0], at[:, 1]), len(self.lexicon))
 
     def marginals(self, word: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Probability that each token is toxic, and that it and the one before are in each pair of states."""
@@ -124,20 +131,27 @@ def _logistic(x: np.ndarray, y: np.ndarray, steps: int = 30) -> np.ndarray:
     return w
 
 
-def fit(hashes: np.ndarray, bounds: np.ndarray, y: np.ndarray, steps: int = 40) -> ToxicChain:
+def fit(names: np.ndarray, bounds: np.ndarray, y: np.ndarray, steps: int = 40) -> ToxicChain:
     """Make token labels from document labels, then train the chain by
-    gradient ascent and the document score by logistic regression."""
+    gradient ascent and the document score by logistic regression.
+
+    Without labelled documents, or without telling words, every token and
+    every document gets the same score.
+    """
+    n_docs = max(len(y), 1)
     doc = np.repeat(np.arange(len(y)), np.diff(bounds))
-    seen, word = np.unique(hashes, return_inverse=True)
-    once = np.unique(word * max(len(y), 1) + doc)
-    of, label = once // max(len(y), 1), y[once % max(len(y), 1)] if len(y) else once
-    toxic, all_ = np.bincount(of, label, len(seen)), np.bincount(of, minlength=len(seen))
-    odds = np.log((toxic + 0.5) / (y.sum() + 1)) - np.log((all_ - toxic + 0.5) / (len(y) - y.sum() + 1))
-    score = np.where((all_ >= MIN_DOCUMENTS) & (toxic * 2 > all_), odds, 0)
-    common = np.argsort(-score * 1e9 - all_, kind="stable")[:LEXICON]
-    model = ToxicChain(np.sort(seen[common]), *(np.zeros(len(common) + 1) for _ in range(3)), np.zeros((2, 2)), np.zeros(3))
-    tagged = (score[word] > SURE) & (y[doc] > 0) if len(y) else np.zeros(0, bool)
-    word, n = model.index(hashes), len(common) + 1
+    seen, word = np.unique(names, return_inverse=True)
+    once = np.unique(word.reshape(-1, 2) * n_docs + doc[:, None])
+    toxic = np.bincount(once // n_docs, np.append(y, 0)[once % n_docs], len(seen))
+    all_ = np.bincount(once // n_docs, minlength=len(seen))
+    share = (y.sum() + 1) / (len(y) + 2)
+    score = np.where(toxic * 2 > all_, (toxic - all_ * share) / np.sqrt(all_ * share * (1 - share)), 0)
+    best = np.argsort(-score, kind="stable")[:LEXICON]
+    lexicon = np.sort(seen[best[score[best] > SURE]])
+    n = len(lexicon) + 1
+    model = ToxicChain(lexicon, *(np.zeros(n) for _ in range(3)), np.zeros((2, 2)), np.zeros(3))
+    word = model.index(names)
+    tagged = (word < n - 1) & (np.append(y, 0)[doc] > 0)
     if tagged.any():
         first = np.zeros(len(word), bool)
         first[bounds[:-1][np.diff(bounds) > 0]] = True
@@ -164,14 +178,15 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", rows: int =
     """Fit on at most ``rows`` labelled documents; their word hashes reach the driver, not their texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in slices(batches):
-            hashes, _, _, at = tokens(b["text"])
-            yield pa.record_batch([b["id"], b["label"], pa.array([hashes[i:j].tobytes() for i, j in zip(at, at[1:], strict=False)],
+            names, _, _, at = tokens(b["text"])
+            yield pa.record_batch([b["id"], b["label"], pa.array([names[i:j].tobytes() for i, j in zip(at, at[1:], strict=False)],
                                                                  pa.binary())], names=["id", "label", "words"])
     found = learning_rows(docs, labels, label, rows).select("id", "label", "text").mapInArrow(
         run, "id bigint, label int, words binary").toPandas().sort_values("id", kind="stable")
-    hashes = np.frombuffer(b"".join(found["words"]), np.uint64)
-    bounds = np.append(0, np.cumsum(found["words"].map(len).to_numpy(np.int64) // 8))
-    return fit(hashes, bounds, found["label"].to_numpy(float))
+    found = found.drop_duplicates("words")  # copies are no further evidence
+    names = np.frombuffer(b"".join(found["words"]), np.uint64).reshape(-1, 2)
+    bounds = np.append(0, np.cumsum(found["words"].map(len).to_numpy(np.int64) // 16))
+    return fit(names, bounds, found["label"].to_numpy(float))
 
 
 def scores(docs: DataFrame, model: ToxicChain) -> DataFrame:
@@ -183,8 +198,8 @@ def scores(docs: DataFrame, model: ToxicChain) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         for b in slices(batches):
-            hashes, start, end, at = tokens(b["text"])
-            p, _ = model.marginals(model.index(hashes), at)
+            names, start, end, at = tokens(b["text"])
+            p, _ = model.marginals(model.index(names), at)
             score = 1 / (1 + np.exp(-np.clip(model.evidence(p, at) @ model.document, -30, 30)))
             hit = np.flatnonzero(p >= 0.5)
             spans = pa.StructArray.from_arrays([pa.array(start[hit]), pa.array(end[hit]), pa.array(p[hit])], ["start", "end", "p"])
