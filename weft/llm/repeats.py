@@ -25,6 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,9 +35,9 @@ from weft.llm.textops import mix, prefix_hash, slices, span_hash, text_bytes, wi
 LENGTH = 100
 GRAM = 37
 BLOCK_BYTES = 24 << 20
-_AT = np.uint64((1 << 36) - 1)
 _SUFFIX = "name bigint, stretch bigint, doc bigint, place bigint, n int, again boolean"
-_SPAN = "doc bigint, place bigint, n int, whole boolean"
+_SPAN = "name bigint, doc bigint, place bigint, n int, whole boolean"
+_STRINGS = "name bigint, doc bigint, place bigint, hashes binary"
 
 
 def _names(prefix: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -77,50 +78,69 @@ def sampled_suffixes(docs: DataFrame) -> DataFrame:
 
 
 def settled(suffixes: DataFrame) -> DataFrame:
-    """Step 2: ``doc, place, n, whole`` of ``n`` strings from a place on, which
-    are repeats if ``whole`` and otherwise have to be compared one by one.
-
-    The suffixes are read in order, with one row of memory.
+    """Step 2: ``name, doc, place, n, whole`` of ``n`` strings from a place on,
+    which are repeats if ``whole`` and otherwise have to be compared one by one
+    with those of the same anchor.
     """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first = None  # of the current stretch, and whether it is still to be compared
-        for batch in batches:
-            name, stretch, doc, place, n, again = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
-            out = [(doc[again], place[again], n[again], True)]
-            name, stretch, doc, place, n = (x[~again] for x in (name, stretch, doc, place, n))
+    return suffixes.repartition("name").sortWithinPartitions(*_ORDER).mapInArrow(_settle, _SPAN)
+
+
+_ORDER = ("name", "stretch", "doc", "place")
+
+
+def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Read suffixes in order, remembering one row."""
+    first = None  # of the current stretch, and whether it is still to be compared
+    for batch in batches:
+        name, stretch, doc, place, n, again = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
+        out = [(name[again], doc[again], place[again], n[again], True)]
+        name, stretch, doc, place, n = (x[~again] for x in (name, stretch, doc, place, n))
+        if first is not None:
+            name, stretch, doc, place, n = (np.concatenate([[f], x]) for f, x in zip(
+                first, (name, stretch, doc, place, n), strict=False))
+        if len(name):
+            new_name = np.append(True, name[1:] != name[:-1])
+            new = new_name | np.append(True, stretch[1:] != stretch[:-1])
+            at = np.flatnonzero(new)
+            begin = at[np.cumsum(new) - 1]
+            repeat = ~new & ((doc != doc[begin]) | (place != place[begin]))
+            out.append((name[repeat], doc[repeat], place[repeat], n[repeat], True))
+            several = ~new_name[at]
+            several[:-1] |= ~new_name[at[1:]]
             if first is not None:
-                name, stretch, doc, place, n = (np.concatenate([[f], x]) for f, x in zip(
-                    first, (name, stretch, doc, place, n), strict=False))
-            if len(name):
-                new_name = np.append(True, name[1:] != name[:-1])
-                new = new_name | np.append(True, stretch[1:] != stretch[:-1])
-                at = np.flatnonzero(new)
-                begin = at[np.cumsum(new) - 1]
-                repeat = ~new & ((doc != doc[begin]) | (place != place[begin]))
-                out.append((doc[repeat], place[repeat], n[repeat], True))
-                several = ~new_name[at]
-                several[:-1] |= ~new_name[at[1:]]
-                if first is not None:
-                    several[0] = not first[5] and len(at) > 1 and not new_name[at[1]]
-                several = at[several]
-                out.append((doc[several], place[several], n[several], False))
-                told = len(several) > 0 and several[-1] == at[-1] or len(at) == 1 and first is not None and first[5]
-                first = (*(x[at[-1]] for x in (name, stretch, doc, place, n)), told)
-            yield pa.record_batch([np.concatenate([o[i] for o in out]).astype(t) for i, t in enumerate((np.int64, np.int64, np.int32))]
-                                  + [np.repeat([o[3] for o in out], [len(o[0]) for o in out])],
-                                  names=["doc", "place", "n", "whole"])
-    return suffixes.repartition("name").sortWithinPartitions("name", "stretch", "doc", "place").mapInArrow(run, _SPAN)
-
-
-def _by_document(texts: pa.Table, spans: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Index of every text, with the first place and the number of strings of its spans."""
-    doc, place, n = (spans[c].to_numpy() for c in ("doc", "place", "n"))
+                several[0] = not first[5] and len(at) > 1 and not new_name[at[1]]
+            several = at[several]
+            out.append((name[several], doc[several], place[several], n[several], False))
+            told = len(several) > 0 and several[-1] == at[-1] or len(at) == 1 and first is not None and first[5]
+            first = (*(x[at[-1]] for x in (name, stretch, doc, place, n)), told)
+        whole = np.repeat([o[4] for o in out], [len(o[0]) for o in out])
+        columns = [np.concatenate([o[i] for o in out]).astype(np.int32 if i == 3 else np.int64) for i in range(4)]
+        yield pa.record_batch([*columns, whole], names=["name", "doc", "place", "n", "whole"])
+
+
+def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One suffix for each single string."""
+    for b in batches:
+        for at in range(0, b.num_rows, 2000):
+            part = b.slice(at, 2000)
+            name = np.frombuffer(b"".join(part["hashes"].to_pylist()), np.int64)
+            n = pc.binary_length(part["hashes"]).to_numpy() // 8
+            step = np.arange(len(name)) - np.repeat(np.cumsum(n) - n, n)
+            yield pa.record_batch([name, name, np.repeat(part["doc"].to_numpy(), n), np.repeat(part["place"].to_numpy(), n) + step,
+                                   np.ones(len(name), np.int32), np.zeros(len(name), bool)],
+                                  names=["name", "stretch", "doc", "place", "n", "again"])
+
+
+def _by_document(texts: pa.Table, spans: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Index of every text, with the first place, the number of strings and the
+    name of its spans."""
+    doc, place, n, name = (spans[c].to_numpy() for c in ("doc", "place", "n", "name"))
     order = np.lexsort((place, doc))
-    doc, place, n = doc[order], place[order], n[order]
+    doc, place, n, name = doc[order], place[order], n[order], name[order]
     for i, (own, tag) in enumerate(zip(texts["doc"].to_pylist(), texts["tag"].to_pylist(), strict=True)):
-        a, b = np.searchsorted(doc, [own, own + 1] if own < (1 << 63) - 1 else own, "left")[:2]
+        a, b = np.searchsorted(doc, own, "left"), np.searchsorted(doc, own, "right")
         a, b = a + np.searchsorted(place[a:b], [tag << 36, (tag + 1) << 36])
-        yield i, place[a:b] & int(_AT), n[a:b]
+        yield i, place[a:b] & ((1 << 36) - 1), n[a:b], name[a:b]
 
 
 def without_repeats(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -135,7 +155,7 @@ def without_repeats(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFram
     """
     docs = docs.select("doc_id", F.coalesce(F.col("doc_id").cast("bigint"), F.lit(-(1 << 63))).alias("doc"),
                        F.coalesce("text", F.lit("")).alias("text"))
-    docs = docs.withColumn("tag", F.crc32("text").bitwiseAND(F.lit((1 << 27) - 1)))
+    docs = docs.withColumn("tag", F.crc32("text").bitwiseAND(F.lit(2047)))
     blocks = 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes
     block = F.pmod(F.xxhash64("doc"), F.lit(blocks)).cast("int").alias("block")
     texts = docs.select("*", block).repartition(int(blocks), "block")
@@ -143,21 +163,19 @@ def without_repeats(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFram
 
     def single(texts: pa.Table, spans: pa.Table) -> pa.Table:
         out = []
-        for i, first, n in _by_document(texts, spans):
+        for i, first, n, name in _by_document(texts, spans):
             if len(first):
-                data = np.frombuffer(texts["text"][i].as_py().encode(), np.uint8)
-                start = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
-                name = span_hash(prefix_hash(data), start, start + LENGTH)
-                out.append((name, np.full(len(start), texts["doc"][i].as_py()), (texts["tag"][i].as_py() << 36) | start))
-        if not out:
-            return pa.table({f.split()[0]: pa.array([], t) for f, t in zip(_SUFFIX.split(", "), (
-                pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.bool_()), strict=True)})
-        name, doc, place = (np.concatenate(c) for c in zip(*out, strict=True))
-        return pa.Table.from_batches([_suffixes(name, name, doc, place, np.ones(len(name), np.int32))])
+                prefix = prefix_hash(np.frombuffer(texts["text"][i].as_py().encode(), np.uint8))
+                doc, tag = texts["doc"][i].as_py(), texts["tag"][i].as_py()
+                for a, k, own in zip(first.tolist(), n.tolist(), name.tolist(), strict=True):
+                    start = np.arange(a, a + k)
+                    out.append((own, doc, tag << 36 | a, span_hash(prefix, start, start + LENGTH).tobytes()))
+        return pa.Table.from_arrays([pa.array([o[c] for o in out], pa.binary() if c == 3 else pa.int64()) for c in range(4)],
+                                    ["name", "doc", "place", "hashes"])
 
     def cut(texts: pa.Table, spans: pa.Table) -> pa.Table:
         n_bytes, removed, kept = [], [], []
-        for i, first, n in _by_document(texts, spans):
+        for i, first, n, _ in _by_document(texts, spans):
             data = np.frombuffer(texts["text"][i].as_py().encode(), np.uint8)
             cover = np.zeros(len(data) + 1, np.int32)
             np.add.at(cover, first, 1)
@@ -175,7 +193,8 @@ def without_repeats(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFram
         return df.select("*", block).groupBy("block")
 
     open_spans = spans.where(~F.col("whole")).drop("whole")
-    more = settled(texts.groupBy("block").cogroup(dealt(open_spans)).applyInArrow(single, _SUFFIX))
+    more = (texts.groupBy("block").cogroup(dealt(open_spans)).applyInArrow(single, _STRINGS)
+            .repartition("name").mapInArrow(_strings, _SUFFIX).sortWithinPartitions(*_ORDER).mapInArrow(_settle, _SPAN))
     found = spans.where("whole").drop("whole").unionByName(more.drop("whole"))
     return texts.groupBy("block").cogroup(dealt(found)).applyInArrow(
         cut, "doc_id bigint, n_bytes bigint, removed array<struct<start: bigint, end: bigint>>, kept binary")
