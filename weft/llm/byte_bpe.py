@@ -25,6 +25,8 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weft.llm.textops import slices
+
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BLOCK_BYTES = 24 << 20
 
@@ -72,13 +74,28 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], block_bytes: int = BLOCK_BY
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = 1 + total // block_bytes
     shared = spark.sparkContext.broadcast(ranks)
-    texts = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(blocks)).cast("int"))
-    texts = texts.repartition(int(blocks), "block")
+
+    def bundled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in slices(batches):
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, b.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+                out.write_batch(b)
+            raw = sink.getvalue().to_pybytes()
+            yield pa.record_batch([pa.array([zlib.crc32(raw) % blocks], pa.int32()), pa.array([raw], pa.binary())],
+                                  names=["block", "docs"])
+
+    def opened(table: pa.Table) -> Iterator[pa.Table]:
+        for raw in table["docs"]:
+            yield pa.ipc.open_stream(raw.as_buffer()).read_all()
+
+    # Documents travel in compressed bundles, stored once for both of their readers.
+    texts = docs.mapInArrow(bundled, "block int, docs binary").repartition(int(blocks), "block")
 
     def wanted(table: pa.Table) -> pa.Table:
         distinct: set[str] = set()
-        for text in table["text"]:
-            distinct.update(cut(text.as_py()))
+        for part in opened(table):
+            for text in part["text"].to_pylist():
+                distinct.update(cut(text))
         heaps: list[list[bytes]] = [[] for _ in range(blocks)]
         for part in distinct:
             raw = part.encode()
@@ -104,8 +121,9 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], block_bytes: int = BLOCK_BY
         known: dict[str, bytes] = {}
         for parts, ids in zip(tables["parts"], tables["ids"], strict=True):
             known.update(zip((p.decode() for p in _unpack(parts.as_py())), _unpack(ids.as_py()), strict=True))
-        return pa.table({"doc_id": texts["doc_id"], "ids": pa.array(
-            [b"".join([known[p] for p in cut(t.as_py())]) for t in texts["text"]], pa.binary())})
+        return pa.concat_tables([pa.table({"doc_id": part["doc_id"], "ids": pa.array(
+            [b"".join([known[p] for p in cut(t)]) for t in part["text"].to_pylist()], pa.binary())}) for part in opened(texts)]
+            or [pa.table({"doc_id": pa.array([], pa.int64()), "ids": pa.array([], pa.binary())})])
 
     table = (texts.groupBy("block").applyInArrow(wanted, "heap int, block int, parts binary")
              .repartition(int(blocks), "heap").groupBy("heap")

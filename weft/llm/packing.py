@@ -53,17 +53,25 @@ class WordTokenizer:
         hidden = iter(range(256, 512))
         self.alphabet = {b: chr(b if b in shown else next(hidden)) for b in range(256)}
         self.known: dict[str, bytes] = {"": b""}
+        self.words: dict[str, bytes] = {}
+
+    def word(self, word: str) -> bytes:
+        shown = word if word.isascii() else "".join(map(self.alphabet.__getitem__, word.encode()))
+        out = self.words[word] = b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(shown)])
+        return out
 
     def part(self, part: str) -> bytes:
-        if max(part) <= "ÿ" and "µ" not in part and part.isprintable():
-            ids = [t.id for word in _WORDS.findall(part.lower())
-                   for t in self.model.tokenize("".join(map(self.alphabet.__getitem__, word.encode())))]
-        else:
-            ids = self.tokenizer.encode(part, add_special_tokens=False).ids
-        out = np.array(ids, "<u4").tobytes()
         if len(self.known) >= CACHED_PARTS:
-            self.known = {"": b""}
-        self.known[part] = out
+            self.known, self.words = {"": b""}, {}
+        if part.isascii() and part.isalpha():
+            part_words = [part.lower()]
+        elif max(part) <= "ÿ" and "µ" not in part and part.isprintable():
+            part_words = _WORDS.findall(part.lower())
+        else:
+            out = self.known[part] = np.array(self.tokenizer.encode(part, add_special_tokens=False).ids, "<u4").tobytes()
+            return out
+        words = self.words
+        out = self.known[part] = b"".join([words[w] if w in words else self.word(w) for w in part_words])
         return out
 
     def __call__(self, text: str) -> bytes:

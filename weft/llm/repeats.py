@@ -34,7 +34,7 @@ from weft.llm.textops import mix, prefix_hash, slices, span_hash, text_bytes, wi
 
 LENGTH = 100
 GRAM = 37
-BLOCK_BYTES = 24 << 20
+BLOCK_BYTES = 12 << 20
 _SUFFIX = "name bigint, stretch bigint, doc bigint, place bigint, n int, again boolean"
 _SPAN = "name bigint, doc bigint, place bigint, n int, whole boolean"
 _STRINGS = "name bigint, doc bigint, place bigint, hashes binary"
