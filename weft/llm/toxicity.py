@@ -174,7 +174,7 @@ def fit(names: np.ndarray, bounds: np.ndarray, y: np.ndarray, steps: int = 40) -
     return model
 
 
-def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", rows: int = SAMPLE_ROWS // 2) -> ToxicChain:
+def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", rows: int = SAMPLE_ROWS // 4) -> ToxicChain:
     """Fit on at most ``rows`` labelled documents; their word hashes reach the driver, not their texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in slices(batches):
