@@ -7,6 +7,8 @@ import pytest
 ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 if ROOT not in sys.path:
     sys.path.insert(0, ROOT)
+# Python workers import the library too.
+os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [ROOT, os.environ.get("PYTHONPATH")]))
 
 
 @pytest.fixture(scope="session")
@@ -30,11 +32,3 @@ def data_root():
 @pytest.fixture
 def out_dir():
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
-
-
-def edges_df(spark, pairs):
-    return spark.createDataFrame(pairs, "src bigint, dst bigint")
-
-
-def lines_df(spark, lines):
-    return spark.createDataFrame([(x,) for x in lines], "line string")

@@ -1,4 +1,4 @@
-from conftest import edges_df
+from frames import edges_df
 
 from weft.operators.degrees import (degree_count, degree_count_non_null, degree_histogram,
                                     follower_count, in_out_degree, top_followed, unlisted_targets)

@@ -1,7 +1,7 @@
 import itertools
 
 import pytest
-from conftest import edges_df
+from frames import edges_df
 
 from weft.operators import graph as g
 from weft.operators import triangles as t

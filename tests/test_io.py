@@ -1,7 +1,7 @@
 import os
 
 import pytest
-from conftest import lines_df
+from frames import lines_df
 
 from weft.sinks.text import write_csv, write_delimited, write_formatted
 from weft.sources.edges import (parse_int_edges, parse_ranks, parse_string_edges, read_edges,

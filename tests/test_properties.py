@@ -4,7 +4,7 @@ import contextlib
 import io
 import itertools
 
-from conftest import edges_df, lines_df
+from frames import edges_df, lines_df
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 

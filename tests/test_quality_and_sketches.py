@@ -1,9 +1,10 @@
 import datetime as dt
 
 import pytest
-from conftest import edges_df
+from frames import edges_df
 
 from weft.operators import recommend, sketches
+from weft.operators.triangles import triangle_count
 from weft.plans import quality
 
 T0 = dt.datetime(2026, 3, 1, 10, 0, 0)
@@ -51,8 +52,8 @@ def test_upsert_is_idempotent(spark, out_dir):
 def test_distinct_and_quantiles(spark):
     rows = [(k, s) for k in range(3) for s in range(5 * (k + 1))] + [(9, s % 7) for s in range(3000)]
     df = spark.createDataFrame(rows, "k bigint, s bigint")
-    got = {r.k: r.n for r in sketches.approx_distinct_by(df, "k", "s", exact_rows=100).collect()}
-    assert got == {0: 5.0, 1: 10.0, 2: 15.0, 9: 7.0}
+    got = {r.k: r.n for r in sketches.approx_distinct_by(df, "k", "s").collect()}
+    assert {k: round(n) for k, n in got.items()} == {0: 5, 1: 10, 2: 15, 9: 7}
     big = spark.range(0, 20000).selectExpr("id % 9000 AS k", "id AS s")
     est = sketches.approx_distinct(big, "k").first()["n"]
     assert abs(est - 9000) <= 0.02 * 9000
@@ -61,23 +62,20 @@ def test_distinct_and_quantiles(spark):
     assert abs(qs[0.5] - 500) <= 2 and abs(qs[0.9] - 900) <= 2
 
 
-def test_frequent_items_bounds(spark):
+def test_top_items(spark):
     words = ["w%d" % (i % 50) for i in range(5000)] + ["hot"] * 2000 + ["z%d" % i for i in range(3000)]
     df = spark.createDataFrame([(w,) for w in words], "word string").repartition(4)
-    summary = {r.word: (r.lower, r.upper) for r in sketches.frequent_items(df, "word", counters=20).collect()}
-    exact = {}
-    for w in words:
-        exact[w] = exact.get(w, 0) + 1
-    assert summary["hot"][0] <= 2000 <= summary["hot"][1]
-    for w, (lo, hi) in summary.items():
-        assert lo <= exact[w] <= hi and hi - lo <= len(words) / 21
-    top = sketches.approx_top_items(df, "word", 3, counters=20).collect()
-    assert top[0].word == "hot"
-
-
-def test_approx_triangles_exact_when_small(spark):
-    ring = [(i, i % 6 + 1) for i in range(1, 7)] + [(0, i) for i in range(1, 7)]
-    assert sketches.approx_triangle_count(edges_df(spark, ring)).first()["n"] == 6.0
+    top = sketches.approx_top_items(df, "word", 3).collect()
+    assert [(r.position, r.word, r.n) for r in top[:1]] == [(1, "hot", 2000)]
+
+
+def test_triangle_estimate_with_active_sampling(spark):
+    edges = spark.range(60000).selectExpr("pmod(xxhash64(id), 400) AS src", "pmod(xxhash64(id, 7), 400) AS dst")
+    exact = triangle_count(edges).first()["n"]
+    for seed in (1, 2, 3):
+        assert abs(sketches.approx_triangle_count(edges, 50_000, seed).first()["n"] - exact) <= 0.05 * exact
+    assert sketches.approx_triangle_count(edges_df(spark, [(1, 2), (2, 3)])).first()["n"] == 0
+
 
 
 def test_who_to_follow_and_similar(spark):

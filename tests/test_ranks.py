@@ -1,5 +1,5 @@
 import pytest
-from conftest import edges_df
+from frames import edges_df
 
 from weft.operators import ranks as R
 from weft.operators.generate import chain_graph, initial_ranks

@@ -1,4 +1,4 @@
-from conftest import lines_df
+from frames import lines_df
 
 from weft.operators.text import top_words, word_count, word_count_by_file, word_count_single_space
 

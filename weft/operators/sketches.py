@@ -1,60 +1,31 @@
 """Approximate counts with stated error bounds.
 
-* distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``),
-  merged map-side; per-key counts sketch only the hot keys and count the
-  rest exactly;
+* distinct counts use HyperLogLog sketches (``hll_sketch_agg``), merged
+  map-side; they stay small and exact for groups of a few values;
 * quantiles use Spark's ``percentile_approx`` (Greenwald-Khanna style
   summaries) with rank error ``1/accuracy``;
-* frequent items use mergeable top-k summaries (Agarwal et al., 2012):
-  each partition keeps its ``counters`` most frequent items and the count
-  of the first item it dropped, which bounds what it may have missed;
-* triangles use edge sampling (Tsourakakis et al., 2009, "Doulion").
+* frequent items use ``approx_top_k``, a mergeable frequent-items sketch;
+* triangles use wedge sampling (Seshadhri et al., 2013).
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weft.operators.common import top_k
-from weft.session import checkpoint_dir
+from weft.operators.common import materialize, top_k
+from weft.operators.triangles import oriented_edges, simple_edges
 
 
-def approx_distinct(df: DataFrame, col: str, rsd: float = 0.005, name: str = "n") -> DataFrame:
-    """Estimated distinct values of ``col`` (relative standard error ``rsd``)."""
-    return df.agg(F.approx_count_distinct(col, rsd).cast("double").alias(name))
+def approx_distinct(df: DataFrame, col: str, precision: int = 17, name: str = "n") -> DataFrame:
+    """Estimated distinct values of ``col``, from a sketch of ``2^precision``
+    registers (relative standard error about ``0.83 / 2^(precision / 2)``)."""
+    return df.agg(F.hll_sketch_estimate(F.hll_sketch_agg(col, precision)).cast("double").alias(name))
 
 
-def approx_distinct_by(df: DataFrame, key: str, col: str, rsd: float = 0.01, name: str = "n",
-                       exact_rows: int = 1000, exact_below: int = 100) -> DataFrame:
-    """Distinct ``col`` per ``key``, exact for small groups and estimated for
-    hot ones.
-
-    Spark's HyperLogLog++ keeps a dense sketch of about ``1/rsd^2`` registers
-    per group and has no sparse mode, so it is costly for many small groups
-    and a single register collision is a large relative error on a tiny
-    one.  Groups with at most ``exact_rows`` rows are therefore counted
-    exactly (distinct pairs, shuffled on the pair); only the few groups above
-    it (at most ``rows / exact_rows``) are sketched, which keeps a hot key's
-    rows out of the pair shuffle.  A sketched group whose estimate is below
-    ``exact_below`` is counted exactly as well.
-    """
-    rows = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    hot = rows.where(F.col("_rows") > exact_rows).select(key)
-
-    def exact(part: DataFrame) -> DataFrame:
-        return (part.select(key, col).distinct().groupBy(key)
-                .agg(F.count(col).alias(name)))
-
-    small = exact(df.join(hot, key, "left_anti"))
-    sketched = (df.join(hot, key, "left_semi").groupBy(key)
-                .agg(F.approx_count_distinct(col, rsd).alias(name)))
-    low = sketched.where(F.col(name) < exact_below).select(key)
-    fixed = exact(df.join(low, key, "left_semi")).withColumnRenamed(name, "_exact")
-    big = (sketched.join(fixed, key, "left")
-           .select(key, F.coalesce("_exact", name).alias(name)))
-    return small.unionByName(big).select(key, F.col(name).cast("double").alias(name))
+def approx_distinct_by(df: DataFrame, key: str, col: str, precision: int = 14, name: str = "n") -> DataFrame:
+    """Estimated distinct ``col`` for each ``key``, in one pass over ``df``."""
+    return df.groupBy(key).agg(F.hll_sketch_estimate(F.hll_sketch_agg(col, precision)).cast("double").alias(name))
 
 
 def approx_quantiles(df: DataFrame, col: str, probabilities: list[float],
@@ -68,69 +39,38 @@ def approx_quantiles(df: DataFrame, col: str, probabilities: list[float],
     return agg.select(F.inline(F.arrays_zip(qs.alias("q"), F.col("v").alias(name))))
 
 
-def frequent_items(items: DataFrame, col: str, counters: int = 2000) -> DataFrame:
-    """Mergeable frequency summary of ``col``: ``<col>, lower, upper``.
-
-    Each partition counts its own items, keeps its ``counters`` most
-    frequent and records the count of the first one it dropped.  An item's
-    true count lies in ``[lower, upper]``; ``upper - lower`` never exceeds
-    ``rows / (counters + 1)``.  Only the kept counters are shuffled, and the
-    summary (at most ``counters`` rows per partition) is checkpointed once
-    because it is read twice.
-    """
-    def summarize(batches):
-        from pyspark import TaskContext
-        parts = [pdf[col].value_counts() for pdf in batches if len(pdf)]
-        if not parts:
-            return
-        counts = pd.concat(parts).groupby(level=0).sum().sort_values(ascending=False, kind="stable")
-        kept = counts.iloc[:counters]
-        err = int(counts.iloc[counters]) if len(counts) > counters else 0
-        yield pd.DataFrame({col: kept.index.astype(object), "c": kept.to_numpy(dtype="int64"),
-                            "err": err, "part": TaskContext.get().partitionId()})
-
-    checkpoint_dir(items.sparkSession)
-    summaries = (items.select(col)
-                 .mapInPandas(summarize, f"{col} string, c bigint, err bigint, part int")
-                 .checkpoint(eager=True))
-    # Each partition's bound is repeated on its counters; an item is charged
-    # the bounds of the partitions that did not keep it.
-    total_err = (summaries.select("part", "err").distinct()
-                 .agg(F.coalesce(F.sum("err"), F.lit(0)).alias("total_err")))
-    merged = summaries.groupBy(col).agg(F.sum("c").alias("lower"), F.sum("err").alias("kept_err"))
-    return (merged.crossJoin(F.broadcast(total_err))
-            .select(col, "lower", (F.col("lower") + F.col("total_err") - F.col("kept_err")).alias("upper")))
-
-
-def approx_top_items(items: DataFrame, col: str, k: int = 100, counters: int = 2000) -> DataFrame:
+def approx_top_items(items: DataFrame, col: str, k: int = 100, tracked: int = 10_000) -> DataFrame:
     """The ``k`` items with the largest estimated counts: ``position, <col>,
-    n``; each estimate is within ``rows / (2 * (counters + 1))`` of the true
-    count."""
-    est = frequent_items(items, col, counters).select(
-        col, F.round((F.col("lower") + F.col("upper")) / 2).cast("bigint").alias("n"))
-    return top_k(est, k, [F.col("n").desc(), F.col(col).asc()], [col, "n"])
+    n``.  The sketch tracks at most ``tracked`` items at a time."""
+    found = items.agg(F.expr(f"approx_top_k(`{col}`, {int(k)}, {int(tracked)})").alias("top"))
+    rows = found.select(F.inline("top")).toDF(col, "n")
+    return top_k(rows, k, [F.col("n").desc(), F.col(col).asc()], [col, "n"])
 
 
-def approx_triangle_count(edges: DataFrame, start: float = 0.05, min_sampled: int = 100_000,
-                          seed: int = 17) -> DataFrame:
+def approx_triangle_count(edges: DataFrame, samples: int = 500_000, seed: int = 17) -> DataFrame:
     """Estimated undirected triangles: ``n``.
 
-    Each simple edge is kept with probability ``p`` by a hash of the edge, the
-    triangles of the sampled graph are counted exactly and scaled by
-    ``1/p^3``.  When fewer than ``min_sampled`` triangles survive, ``p`` is
-    raised (up to 1, the exact count) so the relative error stays small.
+    With every edge pointing to its end of higher degree, each triangle has
+    exactly one corner with two outgoing edges.  Those pairs of edges (wedges)
+    are counted exactly; about ``samples`` of them are drawn evenly, and the
+    share that a third edge closes gives the estimate.  If a share ``p`` is
+    closed, the relative standard error is ``sqrt((1 - p) / (p * samples))``.
     """
-    from weft.operators.triangles import simple_edges, triangle_count
-
-    simple = simple_edges(edges).select(F.col("x").alias("src"), F.col("y").alias("dst"))
-    scale = 1_000_000
-    bucket = F.pmod(F.xxhash64(F.lit(seed), "src", "dst"), F.lit(scale))
-    p = min(1.0, start)
-    while True:
-        sample = simple if p >= 1.0 else simple.where(bucket < F.lit(int(p * scale)))
-        sampled = triangle_count(sample).first()["n"]
-        if p >= 1.0 or sampled >= min_sampled:
-            estimate = sampled / (p ** 3)
-            return edges.sparkSession.range(1).select(F.lit(float(estimate)).alias("n"))
-        grow = (min_sampled / max(sampled, 1)) ** (1 / 3) * 1.2
-        p = min(1.0, p * max(grow, 2.0))
+    simple = materialize(simple_edges(edges).select("x", "y", "fwd", "bwd"))
+    ends = materialize(oriented_edges(simple).groupBy("u").agg(F.sort_array(F.collect_list("v")).alias("ends"))
+                       .withColumn("d", F.size("ends").cast("bigint")).where("d > 1")
+                       .withColumn("wedges", F.expr("d * (d - 1) / 2")))
+    total = ends.agg(F.sum("wedges")).first()[0] or 0.0
+
+    def drawn(s):
+        first = F.pmod(F.xxhash64("u", s, F.lit(seed)), F.col("d"))
+        second = F.pmod(first + 1 + F.pmod(F.xxhash64("u", s, F.lit(seed + 1)), F.col("d") - 1), F.col("d"))
+        return F.struct(F.get("ends", first.cast("int")).alias("a"), F.get("ends", second.cast("int")).alias("b"))
+
+    chance = F.pmod(F.xxhash64("u", F.lit(seed + 2)), F.lit(1 << 20)) / (1 << 20)
+    times = F.floor(F.col("wedges") * (samples / max(total, 1.0)) + chance)
+    pairs = ends.withColumn("times", times).where("times > 0").select(
+        F.explode(F.transform(F.sequence(F.lit(1).cast("bigint"), "times"), drawn)).alias("p"))
+    closed = (pairs.select(F.least("p.a", "p.b").alias("x"), F.greatest("p.a", "p.b").alias("y"))
+              .join(simple.select("x", "y", F.lit(1).alias("closed")), ["x", "y"], "left"))
+    return closed.agg(F.coalesce(F.try_divide(F.lit(float(total)) * F.count("closed"), F.count(F.lit(1))), F.lit(0.0)).alias("n"))

@@ -25,11 +25,11 @@ SELECT a, position::INTEGER AS position, b, score::BIGINT AS score FROM r WHERE
 
 
 def approx_distinct_words(spark: SparkSession, root: str) -> DataFrame:
-    return sketches.approx_distinct(tokens(lines(spark, root)), "word", 0.005, "words")
+    return sketches.approx_distinct(tokens(lines(spark, root)), "word", name="words")
 
 
 def approx_top_words(spark: SparkSession, root: str) -> DataFrame:
-    return sketches.approx_top_items(tokens(lines(spark, root)), "word", 100, 2000)
+    return sketches.approx_top_items(tokens(lines(spark, root)), "word", 100)
 
 
 def approx_triangle_count(spark: SparkSession, root: str) -> DataFrame:
@@ -43,7 +43,7 @@ def approx_follower_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_distinct_followers(spark: SparkSession, root: str) -> DataFrame:
     e = edges(spark, root).where(F.col("dst").isNotNull()).select(F.col("dst").alias("id"), "src")
-    return sketches.approx_distinct_by(e, "id", "src", 0.01, "followers")
+    return sketches.approx_distinct_by(e, "id", "src", name="followers")
 
 
 def similar_accounts_approx(spark: SparkSession, root: str) -> DataFrame:

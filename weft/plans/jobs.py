@@ -168,15 +168,31 @@ def pagerank_resume_job(spark: SparkSession, links_path: str, ranks_path: str, s
                         output: str, fmt: str = "text", passes: int = 10,
                         stop_after: int | None = None) -> DataFrame | None:
     """Restartable PageRank: finished passes are kept under ``state_dir``; a
-    rerun continues after the last one and finally writes ``id,rank``."""
+    rerun continues after the last one and finally writes ``id,rank``.
+
+    A finished output is left as it is.  One whose writing was stopped before
+    it was committed holds no result files yet and is written again.
+    """
     links = read_edge_input(spark, links_path, fmt)
     stored = read_rank_input(spark, ranks_path, fmt)
     result = ranks.pagerank_resumable(links, stored, state_dir, passes, stop_after=stop_after)
-    if result is not None:
-        write_delimited(result, output, ",")
+    if result is not None and not _is_finished(spark, output):
+        write_delimited(result, output, ",", mode="append")
     return result
 
 
+def _is_finished(spark: SparkSession, output: str) -> bool:
+    """Whether a job has committed its output; other files there are an error."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(output)
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return False
+    names = [f.getPath().getName() for f in fs.listStatus(path)]
+    if "_SUCCESS" not in names and any(not n.startswith(("_", ".")) for n in names):
+        raise FileExistsError(f"{output} holds files of an unfinished or another job")
+    return "_SUCCESS" in names
+
+
 def initial_ranks_job(spark: SparkSession, links_path: str, output: str, fmt: str = "text") -> DataFrame:
     """``1/N`` for every linked page plus ``0,0.0``, written as ``id,rank``."""
     result = ranks.uniform_ranks(read_edge_input(spark, links_path, fmt))

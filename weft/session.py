@@ -23,6 +23,8 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.ui.enabled": "false",
+    # Iterations checkpoint every pass; drop those that nothing refers to.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming state (running counts, seen records) grows with the keys;
     # RocksDB keeps it on local disk instead of the executor heap.
     "spark.sql.streaming.stateStore.providerClass":

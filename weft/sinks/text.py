@@ -20,9 +20,9 @@ def _text(df: DataFrame, line, path: str, mode: str, sort_by: list[str] | None)
 def write_delimited(df: DataFrame, path: str, sep: str = "\t", mode: str = "errorifexists",
                     sort_by: list[str] | None = None) -> None:
     """One ``v1<sep>v2...`` line per row, unquoted (tab for counts, comma for
-    graphs and ranks).  Doubles are written in a form that parses back to
+    graphs and ranks).  A null is an empty field.  Doubles are written in a form that parses back to
     the same value."""
-    _text(df, F.concat_ws(sep, *[F.col(c).cast("string") for c in df.columns]), path, mode, sort_by)
+    _text(df, F.concat_ws(sep, *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in df.columns]), path, mode, sort_by)
 
 
 def write_formatted(df: DataFrame, path: str, fmt: str, mode: str = "errorifexists",

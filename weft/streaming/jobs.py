@@ -39,7 +39,7 @@ EDGE_LINE_SCHEMA = T.StructType([
 
 
 def read_stream(spark: SparkSession, source: str, schema: T.StructType,
-                files_per_trigger: int | None = 1) -> DataFrame:
+                files_per_trigger: int | None = None) -> DataFrame:
     """A Parquet folder as a stream; ``files_per_trigger`` bounds a batch."""
     reader = spark.readStream.schema(schema)
     if files_per_trigger:
@@ -74,7 +74,7 @@ def running_counts(stream: DataFrame, key_expr, key: str, value: str, table: str
 
 
 def stream_word_count(spark: SparkSession, source: str, table: str, checkpoint: str,
-                      files_per_trigger: int | None = 1) -> DataFrame:
+                      files_per_trigger: int | None = None) -> DataFrame:
     """Running whitespace-token counts of a stream of text lines."""
     lines = read_stream(spark, source, LINE_SCHEMA, files_per_trigger)
     words = lines.select(F.explode(whitespace_tokens("line")).alias("word"))
@@ -83,7 +83,7 @@ def stream_word_count(spark: SparkSession, source: str, table: str, checkpoint:
 
 
 def stream_follower_count(spark: SparkSession, source: str, table: str, checkpoint: str,
-                          files_per_trigger: int | None = 1) -> DataFrame:
+                          files_per_trigger: int | None = None) -> DataFrame:
     """Running follow-record counts per followed account."""
     follows = read_stream(spark, source, FOLLOW_SCHEMA, files_per_trigger).where(F.col("dst").isNotNull())
     running_counts(follows, F.col("dst"), "id", "records", table, checkpoint)
@@ -110,7 +110,7 @@ def read_dedup_sink(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def stream_dedup_follows(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                         files_per_trigger: int | None = 1) -> DataFrame:
+                         files_per_trigger: int | None = None) -> DataFrame:
     """Pass each record ``(src, dst, created_at)`` (nulls equal) once, with
     its earliest ``ingested_at``.
 
@@ -139,7 +139,7 @@ ALLOWED_LATENESS_HOURS = 1
 
 
 def stream_hourly_new_followers(spark: SparkSession, source: str, sink: str, late_sink: str,
-                                checkpoint: str, files_per_trigger: int | None = 1) -> DataFrame:
+                                checkpoint: str, files_per_trigger: int | None = None) -> DataFrame:
     """New follow records per followed account per UTC hour of
     ``created_at``: ``id, window_start, follows``.
 
@@ -170,7 +170,7 @@ def stream_hourly_new_followers(spark: SparkSession, source: str, sink: str, lat
 # ---------------------------------------------------------------- parsing
 
 def stream_edge_line_parse(spark: SparkSession, source: str, edges_sink: str, quarantine_sink: str,
-                           checkpoint: str, files_per_trigger: int | None = 1) -> DataFrame:
+                           checkpoint: str, files_per_trigger: int | None = None) -> DataFrame:
     """Parse raw follow lines into integer edges; bad lines go with their
     text to a quarantine sink.  Returns both sinks as ``file, line_no, good,
     src, dst``."""
