@@ -83,12 +83,48 @@ def test_pagerank_resume_matches_uninterrupted(spark, out_dir):
     assert [k for k, _ in R.finished_passes(spark, state)] == list(range(1, 11))
 
 
+def _power_iteration(edges, pages, passes):
+    """PageRank by its definition, in plain Python."""
+    n = len(pages)
+    rank = {p: 1 / n for p in pages}
+    out = {p: sum(s == p for s, _ in edges) for p in pages}
+    for _ in range(passes):
+        shared = sum(rank[p] for p in pages if not out[p]) / n
+        rank = {p: 0.15 / n + 0.85 * (shared + sum(rank[s] / out[s] for s, d in edges if d == p)) for p in pages}
+    return rank
+
+
 def test_converged_is_a_fixed_point(spark):
-    links = edges_df(spark, UNEVEN_LINKS + [(6, 1), (3, 6), (7, 0)])
-    n_pages = 6
-    fixed = _as_dict(R.pagerank_until(links, None, 0, lambda n: R.converged_tolerance(n, 1e-7)))
-    assert len(fixed) == n_pages
-    again = _as_dict(R.pagerank(links, None, sink_id=0, iterations=200))
-    assert fixed == pytest.approx(again, rel=1e-6)
+    edges = UNEVEN_LINKS + [(6, 1), (3, 6), (7, 0), (5, 1)]
+    links = edges_df(spark, edges)
+    fixed = _as_dict(R.pagerank_until(links, None, 0, lambda n: R.converged_error(n, 1e-7)))
+    assert fixed == pytest.approx(_power_iteration([(s, d) for s, d in edges if d], range(1, 8), 300), rel=1e-6)
     uniform = _as_dict(R.uniform_ranks(links))
     assert uniform[0] == 0.0 and sum(uniform.values()) == pytest.approx(1.0)
+
+
+def test_source_with_very_many_links_is_split(spark):
+    links = edges_df(spark, [(1, d) for d in range(2, 60)] + [(1, 2), (2, 1), (3, 1), (4, 0)])
+    graph = R.prepare_graph(links, None, 0, partitions=4, slice_rows=10)
+    assert graph.links.where("src = 1").select("slice").distinct().count() > 1
+    assert graph.links.rdd.getNumPartitions() == 4
+    state = R.start_ranks(graph)
+    for _ in range(3):
+        state = R.pagerank_pass(graph, state)
+    assert _as_dict(state) == pytest.approx(_as_dict(R.pagerank(links, None, sink_id=0, iterations=3)), rel=1e-12)
+
+
+def test_passes_needed_bounds_any_graph():
+    for n in (10, 10 ** 8):
+        error = R.converged_error(n)
+        k = R.passes_needed(error)
+        assert 2 * 0.85 ** k <= error < 2 * 0.85 ** (k - 1)
+
+
+def test_near_equal_ranks_are_ties(spark):
+    noise = 1 + 1e-12
+    rows = [(5, 0.2), (4, 0.2 * noise), (9, 0.3), (8, 0.1 * noise), (7, 0.1), (6, 0.1 / noise), (3, 0.05)]
+    for k in (2, 4, 5, 50):
+        got = [tuple(r) for r in R.top_ranked(_ranks(spark, rows), k).orderBy("position").collect()]
+        assert [(p, i) for p, i, _ in got] == list(enumerate([9, 4, 5, 6, 7, 8, 3], 1))[:k]
+    assert R.top_ranked(_ranks(spark, []), 3).collect() == []

@@ -36,8 +36,9 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def fits(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; stops counting early."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` has at most ``max_rows`` rows.  Only counts leave the
+    tasks; call it on a stored or kept table, where counting is cheap."""
+    return df.count() <= max_rows
 
 
 def maybe_broadcast(df: DataFrame, wanted: bool, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
@@ -48,34 +49,40 @@ def maybe_broadcast(df: DataFrame, wanted: bool, max_rows: int = DEFAULT_BROADCA
     return df
 
 
-# Rows of one key on the left side of a join that one task takes before the
-# key is split into slices.
+# Rows of one key on either side of a join that one task takes before the key
+# is split into slices.
 DEFAULT_SLICE_ROWS = 20_000
 
 
+def _hot_keys(df: DataFrame, key: str, slice_rows: int, name: str) -> DataFrame:
+    """Keys with more than ``slice_rows`` rows and the slices they need."""
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    return (counts.where(F.col("_n") > slice_rows)
+            .select(key, F.ceil(F.col("_n") / F.lit(slice_rows)).cast("int").alias(name)))
+
+
 def salted_join(left: DataFrame, right: DataFrame, key: str,
-                slice_rows: int = DEFAULT_SLICE_ROWS, how: str = "inner") -> DataFrame:
-    """Equi-join on ``key`` that splits hot keys across tasks.
-
-    A key with more than ``slice_rows`` rows on the left is cut into
-    ``ceil(rows / slice_rows)`` slices by a hash of each left row; the right
-    rows of that key are copied once per slice.  Every left row still meets
-    every right row of its key exactly once, so inner and left joins return
-    exactly the plain join's rows, but no single task holds the whole
-    product of a hot key.  The hot-key table has at most
-    ``rows(left) / slice_rows`` rows; adaptive execution broadcasts it from
-    its measured size, with no extra job to count it first.
+                slice_rows: int = DEFAULT_SLICE_ROWS) -> DataFrame:
+    """Inner join on ``key`` that splits hot keys across tasks.
+
+    The rows of a key are cut into slices of about ``slice_rows`` on each side,
+    by a hash of the row, and every left slice meets every right slice in a
+    group of its own.  So each pair of rows meets exactly once, as in the plain
+    join, and no group yields more than about ``slice_rows`` squared rows,
+    whichever side the key is hot on.  A slice is copied once for each slice of
+    the other side.  The hot-key table has at most ``rows / slice_rows`` rows
+    for each side; adaptive execution broadcasts it from its measured size.
     """
-    counts = left.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    hot = (counts.where(F.col("_n") > slice_rows)
-           .select(key, F.ceil(F.col("_n") / F.lit(slice_rows)).cast("int").alias("_slices")))
-    row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
-    lsalted = (left.join(hot, key, "left")
-               .withColumn("_salt", F.when(F.col("_slices").isNull(), F.lit(0))
-                           .otherwise(F.pmod(row_hash, F.col("_slices")).cast("int")))
-               .drop("_slices"))
-    rsalted = (right.join(hot, key, "left")
-               .withColumn("_salt", F.explode(F.when(F.col("_slices").isNull(), F.array(F.lit(0)))
-                                              .otherwise(F.sequence(F.lit(0), F.col("_slices") - 1))))
-               .drop("_slices"))
-    return lsalted.join(rsalted, [key, "_salt"], how).drop("_salt")
+    hot = (_hot_keys(left, key, slice_rows, "_ln")
+           .join(_hot_keys(right, key, slice_rows, "_rn"), key, "full"))
+
+    def sliced(df: DataFrame, own: str, own_slices: str, other: str, other_slices: str) -> DataFrame:
+        row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
+        n_own, n_other = (F.coalesce(c, F.lit(1)) for c in (own_slices, other_slices))
+        return (df.join(hot, key, "left")
+                .withColumn(own, F.pmod(row_hash, n_own).cast("int"))
+                .withColumn(other, F.explode(F.sequence(F.lit(0), n_other - 1)))
+                .drop("_ln", "_rn"))
+
+    return (sliced(left, "_l", "_ln", "_r", "_rn")
+            .join(sliced(right, "_r", "_rn", "_l", "_ln"), [key, "_l", "_r"]).drop("_l", "_r"))

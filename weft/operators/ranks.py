@@ -17,10 +17,11 @@ executor recomputes at most one pass.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,6 +30,8 @@ from weft.session import checkpoint_dir
 DANGLING = 0
 ALPHA = 0.15
 DAMPING = 0.85
+# Link rows of one source that stay together before the source is split.
+SOURCE_SLICE_ROWS = 1_000_000
 
 
 def _scalar(value: float | int | None, df: DataFrame, name: str) -> DataFrame:
@@ -125,10 +128,11 @@ def uniform_ranks(links: DataFrame, marker: int | None = DANGLING) -> DataFrame:
 class RankGraph:
     """Links and pages prepared once for the passes of ``pagerank``.
 
-    ``links`` holds ``(src, dst, w)``: distinct pairs with their row count,
-    partitioned by ``src`` and kept in memory/disk across passes.  ``pages``
-    holds ``(id, out)``: every page with its out-link count.  ``n`` is the
-    number of pages (the only value that reaches the driver).
+    ``links`` holds ``(src, slice, dst, w)``: distinct pairs with their row
+    count, partitioned and sorted by ``(src, slice)`` and kept in memory/disk
+    across passes.  ``pages`` holds ``(id, out, slices)``: every page with its
+    out-link count and the number of slices its links are cut into.  ``n`` is
+    the number of pages (the only value that reaches the driver).
     """
 
     def __init__(self, links: DataFrame, pages: DataFrame, n: int):
@@ -142,12 +146,16 @@ class RankGraph:
 
 
 def prepare_graph(links: DataFrame, extra_pages: DataFrame | None = None,
-                  sink_id: int | None = None, partitions: int | None = None) -> RankGraph:
+                  sink_id: int | None = None, partitions: int | None = None,
+                  slice_rows: int = SOURCE_SLICE_ROWS) -> RankGraph:
     """Build a :class:`RankGraph` from raw link rows.
 
     Pages are all link endpoints plus ``extra_pages.id``, except ``sink_id``;
     links to ``sink_id`` (and null targets) are removed, and duplicate links
-    each count.
+    each count.  A source with more than ``slice_rows`` link rows is cut into
+    slices by target, so no partition holds all of it.  The links are shuffled
+    once, into ``partitions`` partitions (default: the session's shuffle
+    partitions); duplicates are counted where they then lie.
     """
     spark = links.sparkSession
     l = links.select("src", "dst").where(F.col("dst").isNotNull())
@@ -160,18 +168,25 @@ def prepare_graph(links: DataFrame, extra_pages: DataFrame | None = None,
     if sink_id is not None:
         ids = ids.where(F.col("id") != sink_id)
     nparts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    weighted = (l.groupBy("src", "dst").agg(F.count(F.lit(1)).cast("double").alias("w"))
-                .repartition(nparts, "src").persist(StorageLevel.MEMORY_AND_DISK))
-    out = weighted.groupBy(F.col("src").alias("id")).agg(F.sum("w").alias("out"))
+    out = l.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("rows"))
+    slices = F.ceil(F.col("rows") / F.lit(slice_rows)).cast("int")
+    split = out.where(F.col("rows") > slice_rows).select(F.col("id").alias("src"), slices.alias("slices"))
+    weighted = (l.join(split, "src", "left")
+                .select("src", F.pmod(F.xxhash64("dst"), F.coalesce("slices", F.lit(1))).cast("int").alias("slice"),
+                        "dst")
+                .repartition(nparts, "src", "slice")
+                .groupBy("src", "slice", "dst").agg(F.count(F.lit(1)).cast("double").alias("w"))
+                .sortWithinPartitions("src", "slice").persist(StorageLevel.MEMORY_AND_DISK))
     pages = (ids.distinct().join(out, "id", "left")
-             .select("id", F.coalesce("out", F.lit(0.0)).alias("out"))
+             .select("id", F.coalesce("rows", F.lit(0)).cast("double").alias("out"),
+                     F.coalesce(slices, F.lit(1)).alias("slices"))
              .repartition(nparts, "id").persist(StorageLevel.MEMORY_AND_DISK))
     n = pages.count()
     return RankGraph(weighted, pages, n)
 
 
 def start_ranks(graph: RankGraph, ranks: DataFrame | None = None) -> DataFrame:
-    """``(id, out, rank, prev)``: ``1/N`` per page, or the stored ``ranks``
+    """``(id, out, slices, rank, prev)``: ``1/N`` per page, or the stored ``ranks``
     (``0.0`` for pages without a row; rows for ids that are not pages are
     ignored).  ``prev`` is the rank before the last pass (null at the
     start)."""
@@ -179,7 +194,7 @@ def start_ranks(graph: RankGraph, ranks: DataFrame | None = None) -> DataFrame:
         state = graph.pages.withColumn("rank", F.lit(1.0 / graph.n) if graph.n else F.lit(0.0))
     else:
         state = (graph.pages.join(ranks.select("id", "rank"), "id", "left")
-                 .select("id", "out", F.coalesce("rank", F.lit(0.0)).alias("rank")))
+                 .select("id", "out", "slices", F.coalesce("rank", F.lit(0.0)).alias("rank")))
     return state.withColumn("prev", F.lit(None).cast("double"))
 
 
@@ -197,24 +212,25 @@ def pagerank_pass(graph: RankGraph, state: DataFrame, damping: float = DAMPING)
     """One pass: ``r'(p) = (1-d)/N + d * (sum r(q) w(q,p) / out(q) + D/N)``
     where ``D`` is the rank held by pages without out-links.
 
-    The links are partitioned by ``src`` and cached once, so only the page
-    shares (one row per page) move to meet them, and both joins are
-    shuffled hash joins that build on the per-page side: the links are never
-    sorted.  Sums per target are combined map-side before their shuffle.
-    ``D`` is a one-row aggregate attached by a broadcast cross join.
+    The links are partitioned and sorted by ``(src, slice)`` and cached once, so
+    only the page shares move to meet them: one row per page, and one per slice
+    for pages with very many links.  Sums per target are combined map-side
+    before their shuffle.  ``D`` is a one-row aggregate attached by a broadcast
+    cross join.
     """
     n = float(graph.n)
-    share = state.where(F.col("out") > 0).select(F.col("id").alias("src"),
-                                                  (F.col("rank") / F.col("out")).alias("share"))
-    incoming = (graph.links.join(share.hint("shuffle_hash"), "src")
+    share = state.where(F.col("out") > 0).select(
+        F.col("id").alias("src"), F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"),
+        (F.col("rank") / F.col("out")).alias("share"))
+    incoming = (graph.links.join(share, ["src", "slice"])
                 .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("w") * F.col("share")).alias("s")))
     dangling = state.where(F.col("out") == 0).agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("dmass"))
-    base = (state.select("id", "out", F.col("rank").alias("prev"))
-            .join(incoming.hint("shuffle_hash"), "id", "left")
+    base = (state.select("id", "out", "slices", F.col("rank").alias("prev"))
+            .join(incoming, "id", "left")
             .crossJoin(F.broadcast(dangling)))
     rank = (F.lit((1 - damping) / n)
             + F.lit(damping) * (F.coalesce("s", F.lit(0.0)) + F.col("dmass") / F.lit(n)))
-    return base.select("id", "out", rank.alias("rank"), "prev")
+    return base.select("id", "out", "slices", rank.alias("rank"), "prev")
 
 
 def iterate(graph: RankGraph, state: DataFrame, damping: float = DAMPING,
@@ -225,8 +241,8 @@ def iterate(graph: RankGraph, state: DataFrame, damping: float = DAMPING,
 
     With ``tol`` unset, exactly ``iterations`` passes run.  With ``tol`` set,
     passes run until the L1 change of a pass is at most ``tol``, checked
-    every ``check_every`` passes (at most ``max_iterations``; a
-    ``RuntimeError`` says when that is not enough).  ``materialize(df, k)``
+    every ``check_every`` passes, and never more than ``max_iterations`` (see
+    :func:`passes_needed`).  ``materialize(df, k)``
     cuts the lineage of pass ``k``; by default it is a reliable checkpoint
     in the session's checkpoint folder, so each pass is one job.
     """
@@ -236,61 +252,89 @@ def iterate(graph: RankGraph, state: DataFrame, damping: float = DAMPING,
         def materialize(df: DataFrame, _k: int) -> DataFrame:
             return df.checkpoint(eager=True)
     k = 0
-    while tol is not None or k < (iterations or 0):
+    while k < (max_iterations if tol is not None else iterations or 0):
         state = materialize(pagerank_pass(graph, state, damping), k + 1)
         k += 1
         if tol is not None and k % check_every == 0:
             _, change = pass_stats(state)
             if change <= tol:
                 break
-            if k >= max_iterations:
-                raise RuntimeError(f"pagerank did not reach L1 change {tol} in {k} passes (last {change})")
     return state
 
 
 def pagerank(links: DataFrame, ranks: DataFrame | None = None, damping: float = DAMPING,
              iterations: int = 10, sink_id: int | None = None,
              extra_pages: DataFrame | None = None, use_stored_ranks: bool = False,
-             tol: float | None = None, max_iterations: int = 1000) -> DataFrame:
-    """PageRank after ``iterations`` passes (or until ``tol``): ``id, rank``.
+             partitions: int | None = None) -> DataFrame:
+    """PageRank after ``iterations`` passes: ``id, rank``.
 
     Pages are all link endpoints and the ids of ``extra_pages`` (defaults to
     ``ranks``), except ``sink_id``.  The start is ``1/N`` per page, or the
-    stored ranks when ``use_stored_ranks`` is set.
+    stored ranks when ``use_stored_ranks`` is set.  ``partitions`` sets how many
+    parts the links are kept in; choose it so that one fits a task's memory.
     """
     extra = extra_pages if extra_pages is not None else ranks
-    graph = prepare_graph(links, extra, sink_id)
+    graph = prepare_graph(links, extra, sink_id, partitions)
     state = start_ranks(graph, ranks if use_stored_ranks else None)
-    result = iterate(graph, state, damping, iterations, tol, max_iterations)
+    result = iterate(graph, state, damping, iterations)
     graph.release()
     return result.select("id", "rank")
 
 
-def converged_tolerance(n: int, rel: float = 1e-6, damping: float = DAMPING) -> float:
-    """L1 change of one pass that guarantees every rank lies within ``rel``
-    of the fixed point.  The remaining L1 error is at most
-    ``change * d / (1 - d)`` and every rank is at least ``(1 - d)/N``."""
-    return rel * ((1 - damping) / max(n, 1)) * (1 - damping) / damping
+def converged_error(n: int, rel: float = 1e-6, damping: float = DAMPING) -> float:
+    """L1 error that keeps every rank within ``rel`` of the fixed point: every
+    rank is at least ``(1 - d)/N``."""
+    return rel * (1 - damping) / max(n, 1)
 
 
-def approx_tolerance(n: int, abs_err: float = 0.5, damping: float = DAMPING) -> float:
-    """L1 change of one pass after which no rank is off by more than
-    ``abs_err / N``."""
-    return (abs_err / max(n, 1)) * (1 - damping) / damping
+def approx_error(n: int, abs_err: float = 0.5) -> float:
+    """L1 error that keeps every rank within ``abs_err / N``."""
+    return abs_err / max(n, 1)
+
+
+def passes_needed(error: float, damping: float = DAMPING) -> int:
+    """Passes after which the L1 error is at most ``error`` on any graph.  Two
+    rank vectors differ by at most 2, and each pass shrinks that by ``d``."""
+    return max(1, math.ceil(math.log(error / 2) / math.log(damping)))
 
 
 def pagerank_until(links: DataFrame, extra_pages: DataFrame | None, sink_id: int | None,
-                   tolerance: Callable[[int], float], damping: float = DAMPING,
-                   max_iterations: int = 2000) -> DataFrame:
-    """PageRank from a uniform start run until the pass change is at most
-    ``tolerance(N)``."""
-    graph = prepare_graph(links, extra_pages, sink_id)
-    state = start_ranks(graph)
-    result = iterate(graph, state, damping, None, tolerance(graph.n), max_iterations)
+                   max_error: Callable[[int], float], damping: float = DAMPING,
+                   partitions: int | None = None) -> DataFrame:
+    """PageRank from a uniform start, within an L1 error of ``max_error(N)`` of
+    the fixed point.
+
+    The passes stop early once the change of one shows that the error is small
+    enough: what remains is at most ``change * d / (1 - d)``.  On very large
+    graphs rounding can hide that, and :func:`passes_needed` ends them.
+    """
+    graph = prepare_graph(links, extra_pages, sink_id, partitions)
+    error = max_error(graph.n)
+    result = iterate(graph, start_ranks(graph), damping, None, error * (1 - damping) / damping,
+                     passes_needed(error, damping))
     graph.release()
     return result.select("id", "rank")
 
 
+def top_ranked(ranks: DataFrame, k: int = 100, rel: float = 1e-9) -> DataFrame:
+    """The ``k`` highest ranks: ``position, id, rank``.  Ranks within ``rel`` of
+    their neighbour in the order are equal, and the smaller id goes first.
+
+    Any number of pages may tie at the last place, so the ``k`` smallest ids
+    among those are found apart; at most ``2 k`` rows reach the final ordering.
+    """
+    last = ranks.orderBy(F.col("rank").desc()).limit(k).agg(F.min("rank").alias("last"))
+    near = ranks.crossJoin(F.broadcast(last)).where(F.col("rank") >= F.col("last") * (1 - rel))
+    ties = F.col("rank") <= F.col("last") * (1 + rel)
+    few = near.where(~ties).unionByName(near.where(ties).orderBy("id").limit(k))
+    order = Window.orderBy(F.col("rank").desc())
+    new_group = F.coalesce(F.lag("rank").over(order) > F.col("rank") * (1 + rel), F.lit(True))
+    grouped = few.withColumn("new", new_group.cast("int")).withColumn(
+        "tie", F.sum("new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    return (grouped.withColumn("position", F.row_number().over(Window.orderBy("tie", "id")))
+            .where(F.col("position") <= k).select("position", "id", "rank"))
+
+
 # ---------------------------------------------------------------------------
 # Restartable PageRank
 
