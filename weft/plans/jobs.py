@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from weft.operators import degrees, ranks, text, triangles
-from weft.session import new_work_path
+from weft.session import checkpoint_dir, new_work_path
 from weft.sinks.text import write_csv, write_delimited, write_formatted
 from weft.sources.edges import parse_int_edges, parse_ranks, parse_string_edges
 from weft.sources.text import read_line_table, read_lines
@@ -32,10 +32,11 @@ COUNT_SCHEMA = T.StructType([T.StructField("id", T.LongType()), T.StructField("d
 
 # ---------------------------------------------------------------- inputs
 
-def read_edge_input(spark: SparkSession, path: str, fmt: str = "text") -> DataFrame:
-    """``src, dst`` as integers: ``src,dst`` text lines, or a table."""
+def read_edge_input(spark: SparkSession, path: str, fmt: str = "text", target: str = "required") -> DataFrame:
+    """``src, dst`` as integers: ``src,dst`` text lines, or a table.  ``target``
+    says whether a line needs its second field (see ``parse_int_edges``)."""
     if fmt == "text":
-        return parse_int_edges(read_lines(spark, path))
+        return parse_int_edges(read_lines(spark, path), target=target)
     return spark.read.schema(EDGE_SCHEMA).format(fmt).load(path).select("src", "dst")
 
 
@@ -86,7 +87,7 @@ def follower_count_job(spark: SparkSession, nodes_path: str, edges_path: str, ou
 
 def degree_count_job(spark: SparkSession, input_path: str, output: str, fmt: str = "text") -> DataFrame:
     """Rows per source id divisible by 100, written as ``(id,degree)``."""
-    counts = degrees.degree_count(read_edge_input(spark, input_path, fmt), key="src")
+    counts = degrees.degree_count(read_edge_input(spark, input_path, fmt, "ignored"), key="src")
     write_formatted(counts, output, "(%s,%s)")
     return counts
 
@@ -94,7 +95,7 @@ def degree_count_job(spark: SparkSession, input_path: str, output: str, fmt: str
 def degree_count_dataset_job(spark: SparkSession, input_path: str, output: str,
                              fmt: str = "text") -> DataFrame:
     """Non-null targets per source id divisible by 100, as headerless CSV."""
-    counts = degrees.degree_count_non_null(read_edge_input(spark, input_path, fmt))
+    counts = degrees.degree_count_non_null(read_edge_input(spark, input_path, fmt, "optional"))
     write_csv(counts, output)
     return counts
 
@@ -133,12 +134,14 @@ def rank_by_mass_job(spark: SparkSession, links_path: str, ranks_path: str, outp
                      fmt: str = "text", passes: int = 10, head: int = 10000) -> DataFrame:
     """Ten passes of the mass-based update, each from the stored ranks (the
     update never feeds its result back, so every pass gives the same
-    table); the ``head`` lowest ids are written as ``id,rank`` lines."""
+    table) and stored before the next; the ``head`` lowest ids are written as
+    ``id,rank`` lines."""
     links = read_edge_input(spark, links_path, fmt)
     stored = read_rank_input(spark, ranks_path, fmt)
+    checkpoint_dir(spark)
     updated = stored
     for _ in range(passes):
-        updated = ranks.rank_step_by_mass(links, stored)
+        updated = ranks.rank_step_by_mass(links, stored).checkpoint()
     result = ranks.rank_head(updated, head)
     write_delimited(result, output, ",")
     return result

@@ -14,10 +14,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weft.functions.fields import field, is_two_field_line, parse_long, require
+from weft.functions.fields import field, is_two_field_line, parse_long, require, strip_control
 from weft.sources.text import read_lines
 
 ON_BAD = ("fail", "drop", "null")
+TARGETS = ("required", "optional", "ignored")
 
 
 def _check(on_bad: str) -> None:
@@ -29,7 +30,8 @@ def _line_message(prefix: str, line: str) -> F.Column:
     return F.concat(F.lit(prefix), F.substring(F.col(line), 1, 200))
 
 
-def parse_int_edges(lines: DataFrame, on_bad: str = "fail", line: str = "line") -> DataFrame:
+def parse_int_edges(lines: DataFrame, on_bad: str = "fail", line: str = "line",
+                    target: str = "required") -> DataFrame:
     """Integer ``src, dst`` from the first two comma-separated fields.
 
     A field is numeric when, with characters of code U+0020 or below around
@@ -37,12 +39,22 @@ def parse_int_edges(lines: DataFrame, on_bad: str = "fail", line: str = "line")
     Further fields are ignored.  ``on_bad``: ``'fail'`` raises on the first
     line with fewer than two numeric leading fields, ``'drop'`` drops such
     lines, and ``'null'`` keeps them with ``good = false`` and null ids.
+
+    ``target='optional'`` also accepts lines whose second field is absent or
+    empty, as a null ``dst``; ``'ignored'`` reads the first field only.
     """
     _check(on_bad)
+    if target not in TARGETS:
+        raise ValueError(f"target must be one of {TARGETS}, got {target!r}")
     keep = [c for c in lines.columns if c != line]
     src = parse_long(field(line, 0))
-    dst = parse_long(field(line, 1))
-    good = src.isNotNull() & dst.isNotNull()
+    second = field(line, 1)
+    dst = F.lit(None).cast("bigint") if target == "ignored" else parse_long(second)
+    good = src.isNotNull()
+    if target == "required":
+        good = good & dst.isNotNull()
+    elif target == "optional":
+        good = good & (dst.isNotNull() | (F.coalesce(strip_control(second), F.lit("")) == ""))
     if on_bad == "fail":
         msg = _line_message("malformed edge line: ", line)
         return lines.where(require(good, msg)).select(*keep, src.alias("src"), dst.alias("dst"))
