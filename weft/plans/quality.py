@@ -3,6 +3,7 @@ and an idempotent daily follower-count upsert."""
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -102,60 +103,86 @@ def follower_table(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.parquet(latest["counts"])
 
 
-def merge_daily_batches(edges: DataFrame, table_dir: str, max_batches: int | None = None) -> DataFrame:
+def _midnight(day: dt.date) -> F.Column:
+    return F.lit(dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc))
+
+
+def _ingested(edges: DataFrame, first: dt.date | None, end: dt.date) -> DataFrame:
+    """Rows ingested from ``first`` on and before ``end`` (UTC days).  The bounds
+    are literals, so the scan skips row groups outside them."""
+    rows = edges.where(F.col("ingested_at") < _midnight(end))
+    return rows if first is None else rows.where(F.col("ingested_at") >= _midnight(first))
+
+
+def merge_daily_batches(edges: DataFrame, table_dir: str, max_batches: int | None = None,
+                        closed_before: dt.date | None = None, days_per_commit: int = 1) -> DataFrame:
     """Merge the unmerged daily batches of ``edges`` (by UTC date of
     ``ingested_at``) into the follower-count table under ``table_dir``.
 
     A follower counts once per account however often or in however many
     batches the pair arrives, so the table keeps the set of merged pairs.
-    Each run merges the pending batches in date order (at most
-    ``max_batches``) as one commit: the new pairs and the new count table
-    are written to fresh folders, then one log file lists every merged
-    batch with those folders.  Batches in the log are skipped, so a re-run
-    is a no-op, and a run stopped before its log write leaves folders that
-    are never read, so a restart resumes at the first unmerged batch.
+    Only closed days are merged, those before ``closed_before`` (default: the
+    current UTC day), since rows still reach an open one.  Each run takes the
+    days after the last merged one in order, at most ``max_batches`` of them.
+
+    Every ``days_per_commit`` days are one commit: the new pairs and the new
+    count table are written to fresh folders, then one log file lists the
+    merged days with those folders.  A run stopped before its log write leaves
+    folders that are never read, so a restart resumes at the first unmerged
+    day, and a re-run is a no-op.  Raise ``days_per_commit`` to catch up on a
+    long history, where one rewrite of the count table per day would be slow.
     """
     spark = edges.sparkSession
+    end = closed_before or dt.datetime.now(dt.timezone.utc).date()
     log = merged_batches(spark, table_dir)
-    done = {r["batch"] for r in log}
-    day = utc_day("ingested_at")
-    batches = sorted(r[0] for r in edges.select(day.alias("d")).distinct().collect())
-    pending = [b for b in batches if b not in done]
-    if max_batches is not None:
-        pending = pending[:max_batches]
-    if not pending:
-        return follower_table(spark, table_dir)
-    commits = sorted({r["commit"] for r in log})
-    commit = f"{len(commits):06d}-{uuid.uuid4().hex[:8]}"
-    seen_paths = sorted({r["pairs"] for r in log})
-    batch_pairs = (edges.where(F.col("dst").isNotNull() & day.isin(pending))
-                   .select("dst", "src").distinct())
-    if seen_paths:
-        batch_pairs = batch_pairs.join(spark.read.parquet(*seen_paths), ["dst", "src"], "left_anti")
+    first = dt.date.fromisoformat(max(r["batch"] for r in log)) + dt.timedelta(days=1) if log else None
+    days = _ingested(edges, first, end).select(utc_day("ingested_at").alias("d")).distinct()
+    pending = sorted(r["d"] for r in days.collect())[:max_batches]
+    for i in range(0, len(pending), days_per_commit):
+        _merge_days(edges, table_dir, pending[i:i + days_per_commit])
+    return follower_table(spark, table_dir)
+
+
+def _merge_days(edges: DataFrame, table_dir: str, days: list[str]) -> None:
+    """Merge consecutive batches as one commit."""
+    spark = edges.sparkSession
+    log = merged_batches(spark, table_dir)
+    commit = f"{len({r['commit'] for r in log}):06d}-{uuid.uuid4().hex[:8]}"
+    last = dt.date.fromisoformat(days[-1])
+    pairs = (_ingested(edges, dt.date.fromisoformat(days[0]), last + dt.timedelta(days=1))
+             .where(F.col("dst").isNotNull()).select("dst", "src").distinct())
+    seen = sorted({r["pairs"] for r in log})
+    if seen:
+        pairs = pairs.join(spark.read.parquet(*seen), ["dst", "src"], "left_anti")
     pairs_path = f"{table_dir}/pairs/{commit}"
-    batch_pairs.write.parquet(pairs_path)
+    pairs.write.parquet(pairs_path)
     added = (spark.read.parquet(pairs_path).groupBy(F.col("dst").alias("id"))
              .agg(F.count(F.lit(1)).alias("added")))
-    current = follower_table(spark, table_dir)
-    merged = (current.join(added, "id", "full")
+    merged = (follower_table(spark, table_dir).join(added, "id", "full")
               .select("id", (F.coalesce("followers", F.lit(0)) + F.coalesce("added", F.lit(0)))
                       .cast("bigint").alias("followers")))
     counts_path = f"{table_dir}/counts/{commit}"
     merged.write.parquet(counts_path)
-    entries = [(b, commit, pairs_path, counts_path) for b in pending]
+    entries = [(d, commit, pairs_path, counts_path) for d in days]
     spark.createDataFrame(entries, _MERGE_LOG).coalesce(1).write.mode("append").json(f"{table_dir}/log")
-    return spark.read.parquet(counts_path)
 
 
 def follower_count_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Merge all daily batches in three runs: the first third of the days,
-    then everything left, then a repeated run that must change nothing."""
+    then everything left, then a repeated run that must change nothing.  The
+    stored table is complete, so its last day counts as closed."""
     edges = load(spark, root, "follow_edges")
     table_dir = new_work_path(spark, "follower_table")
-    n_days = edges.select(utc_day("ingested_at")).distinct().count()
-    merge_daily_batches(edges, table_dir, max_batches=max(1, n_days // 3))
-    merge_daily_batches(edges, table_dir)
-    return merge_daily_batches(edges, table_dir)
+    day = utc_day("ingested_at")
+    known = edges.agg(F.count_distinct(day).alias("days"), F.max(day).alias("last")).first()
+    if not known["days"]:
+        return follower_table(spark, table_dir)
+    catch_up = {"closed_before": dt.date.fromisoformat(known["last"]) + dt.timedelta(days=1),
+                "days_per_commit": 90}
+    merge_daily_batches(edges, table_dir, max_batches=max(1, known["days"] // 3), **catch_up)
+    merge_daily_batches(edges, table_dir, **catch_up)
+    return merge_daily_batches(edges, table_dir, **catch_up)
+
 
 # DuckDB SQL stating the expected result, over a view ``follow_edges``.
 FOLLOWER_COUNT_UPSERT_SQL = """
