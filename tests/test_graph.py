@@ -101,3 +101,11 @@ def test_salted_join_equals_plain_join(spark):
     plain = sorted(tuple(r) for r in left.join(right, "k").collect())
     for rows in (1, 5, 1000):
         assert sorted(tuple(r) for r in salted_join(left, right, "k", rows).collect()) == plain
+
+
+def test_salted_join_splits_keys_that_are_hot_on_the_right(spark):
+    from weft.operators.common import salted_join
+    left = spark.createDataFrame([(1, 0), (2, 0)], "k bigint, a bigint")
+    right = spark.range(5000).selectExpr("1L AS k", "id AS b").union(spark.createDataFrame([(2, -1)], "k bigint, b bigint"))
+    joined = salted_join(left, right, "k", 1000)
+    assert sorted(tuple(r) for r in joined.collect()) == sorted(tuple(r) for r in left.join(right, "k").collect())

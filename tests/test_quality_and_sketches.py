@@ -86,3 +86,27 @@ def test_who_to_follow_and_similar(spark):
         + [(s, 400) for s in range(20, 30)]
     sim = {(r.a, r.b): r.similarity for r in recommend.similar_accounts(edges_df(spark, followers)).collect()}
     assert sim == {(100, 200): 1.0, (100, 300): pytest.approx(7 / 13), (200, 300): pytest.approx(7 / 13)}
+
+
+def test_upsert_takes_closed_days_and_resumes_after_each(spark, out_dir, monkeypatch):
+    # made-up follow records; the second day is still open during the first run
+    d = dt.timedelta(days=1)
+    day2 = (T0 + d).date()
+    table = out_dir + "/table"
+    early = [(1, 9, T0, T0), (2, 9, T0, T0 + d)]
+    first = quality.merge_daily_batches(_follows(spark, early), table, closed_before=day2)
+    assert [tuple(r) for r in first.collect()] == [(9, 1)]
+    edges = _follows(spark, early + [(3, 9, T0, T0 + d), (4, 9, T0, T0 + 2 * d), (5, 9, T0, T0 + 3 * d)])
+    merge = quality._merge_days
+
+    def stop_on_third_day(edges, table_dir, days):
+        if days == [str(day2 + d)]:
+            raise KeyboardInterrupt
+        merge(edges, table_dir, days)
+
+    monkeypatch.setattr(quality, "_merge_days", stop_on_third_day)
+    with pytest.raises(KeyboardInterrupt):
+        quality.merge_daily_batches(edges, table)
+    assert [tuple(r) for r in quality.follower_table(spark, table).collect()] == [(9, 3)]
+    monkeypatch.undo()
+    assert [tuple(r) for r in quality.merge_daily_batches(edges, table).collect()] == [(9, 5)]

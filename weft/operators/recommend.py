@@ -46,34 +46,30 @@ def follower_sets(edges: DataFrame, min_followers: int = 5) -> DataFrame:
 
 
 def similar_accounts(edges: DataFrame, min_followers: int = 5, threshold: float = 0.5,
-                     bands: int = 40, rows: int = 3, seed: int = 7) -> DataFrame:
-    """Pairs ``a < b`` whose follower sets have Jaccard similarity at least
+                     slice_rows: int = DEFAULT_SLICE_ROWS) -> DataFrame:
+    """All pairs ``a < b`` whose follower sets have Jaccard similarity at least
     ``threshold``: ``a, b, similarity``.
 
-    Candidates come from MinHash locality-sensitive hashing (Broder, 1997;
-    Indyk and Motwani, 1998): ``bands * rows`` min-hashes per account,
-    grouped into bands; accounts that agree on a whole band become a
-    candidate pair.  A pair with similarity ``s`` is a candidate with
-    probability ``1 - (1 - s^rows)^bands`` (above 0.9999 for ``s >= 0.6``
-    with the defaults).  Candidates are then checked exactly, after
-    dropping pairs whose set sizes alone rule out the threshold, by joining
-    the smaller follower set against the larger.
+    Candidates come from prefix filtering (Chaudhuri, Ganti and Kaushik, 2006):
+    with each set ordered from its rarest follower to its commonest, two sets
+    of that similarity share a follower among the first
+    ``size - ceil(threshold * size) + 1`` of both.  So no pair is missed, and
+    followers of very many accounts seldom bring pairs together; those that do
+    are split across tasks.  Candidates are then checked exactly, after dropping
+    pairs whose set sizes alone rule out the threshold, by joining the smaller
+    follower set against the larger.
     """
     f = materialize(follower_sets(edges, min_followers))
-    n_hash = bands * rows
-    sig = f.groupBy("x").agg(*[F.min(F.xxhash64(F.lit(seed * 1000 + i), "src")).alias(f"h{i}")
-                               for i in range(n_hash)])
-    keyed = sig.select("x", F.posexplode(F.array(*[
-        F.xxhash64(*[F.col(f"h{b * rows + r}") for r in range(rows)]) for b in range(bands)]))
-        .alias("band", "key"))
-    left = keyed.select(F.col("x").alias("a"), "band", "key")
-    right = keyed.select(F.col("x").alias("b"), "band", "key")
-    cand = left.join(right, ["band", "key"]).where(F.col("a") < F.col("b")).select("a", "b").distinct()
-    sizes = f.select("x", "size").distinct()
-    sa = sizes.select(F.col("x").alias("a"), F.col("size").alias("size_a"))
-    sb = sizes.select(F.col("x").alias("b"), F.col("size").alias("size_b"))
-    cand = (cand.join(sa, "a").join(sb, "b")
-            .where(F.least("size_a", "size_b") >= F.lit(threshold) * F.greatest("size_a", "size_b")))
+    follows = f.groupBy("src").agg(F.count(F.lit(1)).alias("follows"))
+    place = F.row_number().over(Window.partitionBy("x").orderBy("follows", "src"))
+    # The small allowance keeps rounding from shortening a prefix.
+    prefix = F.col("size") - F.ceil(F.lit(threshold) * F.col("size") - F.lit(1e-6)) + 1
+    rare = f.join(follows, "src").withColumn("place", place).where(F.col("place") <= prefix)
+    cand = (salted_join(rare.select("src", F.col("x").alias("a"), F.col("size").alias("size_a")),
+                        rare.select("src", F.col("x").alias("b"), F.col("size").alias("size_b")), "src", slice_rows)
+            .where((F.col("a") < F.col("b"))
+                   & (F.least("size_a", "size_b") >= F.lit(threshold) * F.greatest("size_a", "size_b")))
+            .select("a", "b", "size_a", "size_b").distinct())
     # Expand each candidate by its smaller follower set and probe the other.
     small_is_a = F.col("size_a") <= F.col("size_b")
     probe = cand.select("a", "b", "size_a", "size_b",

@@ -8,9 +8,9 @@ around accounts with millions of followers (Suri and Vassilvitskii, 2011).
 A triangle ``u < v < w`` (in that order) is found exactly once, at its
 oriented edge ``u -> v``, as a common out-neighbour ``w`` of ``u`` and ``v``.
 
-The out-neighbours of a node are held as a map from neighbour to the two
-directed multiplicities of the edge, so the direction-sensitive patterns read
-the follow directions of all three edges without further joins.  Patterns
+Triangles are found from lists of ids alone.  The direction-sensitive patterns
+then join the follow directions of the three edges to the triangles as plain
+columns.  Patterns
 that let ids coincide (through self-follows) add those cases from the loop
 table separately; they are linear in the degrees of looped nodes.
 """
@@ -69,19 +69,17 @@ def oriented_edges(simple: DataFrame) -> DataFrame:
         F.when(x_first, F.col("bwd")).otherwise(F.col("fwd")).alias("b"))
 
 
-def _out_maps(oriented: DataFrame) -> DataFrame:
-    """Per node, a map from each out-neighbour to ``struct(f, b)``."""
-    return (oriented.groupBy("u")
-            .agg(F.map_from_entries(F.collect_list(
-                F.struct("v", F.struct("f", "b")))).alias("out")))
+def _out_neighbors(oriented: DataFrame) -> DataFrame:
+    """The ids of each node's out-neighbours."""
+    return oriented.groupBy("u").agg(F.collect_list("v").alias("out"))
 
 
-def _side(maps: DataFrame, entries: DataFrame, strategy: str, max_entries: int) -> DataFrame:
-    """Broadcast the neighbour maps only when asked and when their total
+def _side(neighbors: DataFrame, entries: DataFrame, strategy: str, max_entries: int) -> DataFrame:
+    """Broadcast the neighbour lists only when asked and when their total
     number of entries (one per oriented edge) is proven small."""
     if strategy == "broadcast" and fits(entries, max_entries):
-        return F.broadcast(maps)
-    return maps
+        return F.broadcast(neighbors)
+    return neighbors
 
 
 def _check(strategy: str) -> None:
@@ -99,26 +97,28 @@ class Prepared:
         self.oriented = materialize(oriented_edges(self.simple))
 
 
-def _edges_with_maps(prep: Prepared, strategy: str, max_rows: int) -> DataFrame:
-    oriented = prep.oriented
-    maps = _side(_out_maps(oriented), oriented, strategy, max_rows)
-    mu = maps.select(F.col("u"), F.col("out").alias("out_u"))
-    mv = maps.select(F.col("u").alias("v"), F.col("out").alias("out_v"))
-    return oriented.join(mu, "u").join(mv, "v")
+def _with_common(prep: Prepared, strategy: str, max_rows: int) -> DataFrame:
+    """Oriented edges with the common out-neighbours of their ends: ``u, v,
+    common``.  Only ids travel, at most ``sqrt(2m)`` in a list."""
+    edges = prep.oriented.select("u", "v")
+    out = _side(_out_neighbors(edges), edges, strategy, max_rows)
+    of_u = out.select("u", F.col("out").alias("out_u"))
+    of_v = out.select(F.col("u").alias("v"), F.col("out").alias("out_v"))
+    return (edges.join(of_v, "v").join(of_u, "u")
+            .select("u", "v", F.array_intersect("out_u", "out_v").alias("common")))
 
 
 def triangle_count(edges: DataFrame, strategy: str = "auto",
                    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Undirected triangles on three distinct ids, each once: one row ``n``.
 
-    ``strategy='broadcast'`` broadcasts the out-neighbour maps when they hold
+    ``strategy='broadcast'`` broadcasts the out-neighbour lists when they hold
     at most ``max_broadcast_rows`` entries in all (else it shuffles);
     ``'shuffle'`` and ``'auto'`` leave the joins to the planner.
     """
     _check(strategy)
-    j = _edges_with_maps(Prepared(edges), strategy, max_broadcast_rows)
-    common = F.size(F.array_intersect(F.map_keys("out_u"), F.map_keys("out_v")))
-    return j.agg(F.coalesce(F.sum(common), F.lit(0)).cast("bigint").alias("n"))
+    found = _with_common(Prepared(edges), strategy, max_broadcast_rows)
+    return found.agg(F.coalesce(F.sum(F.size("common")), F.lit(0)).cast("bigint").alias("n"))
 
 
 def triangles(edges: DataFrame, strategy: str = "auto",
@@ -127,15 +127,14 @@ def triangles(edges: DataFrame, strategy: str = "auto",
     its edges: ``uv``/``vu``, ``uw``/``wu``, ``vw``/``wv`` (rows in that
     direction)."""
     _check(strategy)
-    j = _edges_with_maps(prep or Prepared(edges), strategy, max_broadcast_rows)
-    t = j.select("u", "v", F.col("f").alias("uv"), F.col("b").alias("vu"), "out_u", "out_v",
-                 F.explode(F.array_intersect(F.map_keys("out_u"), F.map_keys("out_v"))).alias("w"))
-    return t.select(
-        "u", "v", "w", "uv", "vu",
-        F.element_at("out_u", F.col("w"))["f"].alias("uw"),
-        F.element_at("out_u", F.col("w"))["b"].alias("wu"),
-        F.element_at("out_v", F.col("w"))["f"].alias("vw"),
-        F.element_at("out_v", F.col("w"))["b"].alias("wv"))
+    prep = prep or Prepared(edges)
+    found = (_with_common(prep, strategy, max_broadcast_rows)
+             .select("u", "v", F.explode("common").alias("w")))
+    for p, q in (("u", "v"), ("u", "w"), ("v", "w")):
+        edge = prep.oriented.select(F.col("u").alias(p), F.col("v").alias(q),
+                                    F.col("f").alias(p + q), F.col("b").alias(q + p))
+        found = found.join(edge, [p, q])
+    return found.select("u", "v", "w", "uv", "vu", "uw", "wu", "vw", "wv")
 
 
 def _mult(p: str, q: str) -> Column:
