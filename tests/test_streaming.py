@@ -57,3 +57,24 @@ def test_counts_and_parse(spark, out_dir):
     parsed = sorted(tuple(r) for r in jobs.stream_edge_line_parse(
         spark, out_dir + "/raw", out_dir + "/good", out_dir + "/bad", out_dir + "/pck").collect())
     assert parsed == [("f", 1, True, 1, 2), ("f", 2, False, None, None), ("f", 3, True, 3, 4)]
+
+
+def test_restarts_and_replayed_batches_count_once(spark, out_dir):
+    # made-up text lines, arriving before and after a stop
+    from weft.sinks.batches import keyed_table, stored_batches, upsert_batches
+    lines = "line_id bigint, file string, line_no int, line string"
+    args = (spark, out_dir + "/text", out_dir + "/words", out_dir + "/ck")
+    _write_files(spark, out_dir + "/text", [[(1, "f", 1, "a b a")]], lines)
+    jobs.stream_word_count(*args)
+    _write_files(spark, out_dir + "/text", [[(2, "f", 2, "a c")]], lines)
+    assert {r.word: r.n for r in jobs.stream_word_count(*args).collect()} == {"a": 3, "b": 1, "c": 1}
+    last = stored_batches(spark, out_dir + "/words")[-1].batch_id
+    write = upsert_batches(out_dir + "/words", "word", "n", compact_every=3)
+    changed = spark.createDataFrame([("a", 9)], "word string, n bigint")
+    write(changed, last)
+    write(changed, last + 1)
+    write(changed, last + 1)
+    log = stored_batches(spark, out_dir + "/words")
+    assert [r.whole for r in log] == [False, False, False, True]
+    assert {r.word: r.n for r in keyed_table(spark, out_dir + "/words", "word", "n").collect()} == {
+        "a": 9, "b": 1, "c": 1}

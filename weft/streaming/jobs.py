@@ -6,11 +6,9 @@ available input is processed (``availableNow``); run again, it continues
 from the last committed batch.  Sinks are chosen for exactly-once results:
 
 * running counts (no event time) are updated with ``outputMode('update')``
-  and each batch's changed rows are appended to an update table tagged with
-  the batch id; :func:`latest_state` reads the newest row per key, so a
-  batch replayed after a failure writes the same rows again harmlessly;
-* deduplicated records are appended per batch with the batch id, and
-  replays collapse on read;
+  and each batch's changed rows are merged into a keyed table, and
+  deduplicated records are added to a table of batches; both hold each batch
+  once, also when it is replayed after a failure (:mod:`weft.sinks.batches`);
 * append-only results (closed windows, parsed lines) go to the Parquet file
   sink, whose commit log makes every file appear exactly once.
 """
@@ -22,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from weft.functions.tokens import whitespace_tokens
+from weft.sinks.batches import append_batches, keyed_table, read_batches, upsert_batches
 from weft.sources.edges import parse_int_edges
 
 LINE_SCHEMA = T.StructType([
@@ -56,21 +55,9 @@ def _run(writer, checkpoint: str) -> None:
 
 # ---------------------------------------------------------------- counts
 
-def _append_updates(table: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(table)
-    return write
-
-
-def latest_state(spark: SparkSession, table: str, key: str, value: str) -> DataFrame:
-    """Newest value per key in an update table written by a counting job."""
-    updates = spark.read.parquet(table)
-    return updates.groupBy(key).agg(F.max_by(value, "batch_id").alias(value))
-
-
 def running_counts(stream: DataFrame, key_expr, key: str, value: str, table: str, checkpoint: str) -> None:
     counts = stream.groupBy(key_expr.alias(key)).agg(F.count(F.lit(1)).alias(value))
-    _run(counts.writeStream.outputMode("update").foreachBatch(_append_updates(table)), checkpoint)
+    _run(counts.writeStream.outputMode("update").foreachBatch(upsert_batches(table, key, value)), checkpoint)
 
 
 def stream_word_count(spark: SparkSession, source: str, table: str, checkpoint: str,
@@ -79,7 +66,7 @@ def stream_word_count(spark: SparkSession, source: str, table: str, checkpoint:
     lines = read_stream(spark, source, LINE_SCHEMA, files_per_trigger)
     words = lines.select(F.explode(whitespace_tokens("line")).alias("word"))
     running_counts(words, F.col("word"), "word", "n", table, checkpoint)
-    return latest_state(spark, table, "word", "n")
+    return keyed_table(spark, table, "word", "n")
 
 
 def stream_follower_count(spark: SparkSession, source: str, table: str, checkpoint: str,
@@ -87,7 +74,7 @@ def stream_follower_count(spark: SparkSession, source: str, table: str, checkpoi
     """Running follow-record counts per followed account."""
     follows = read_stream(spark, source, FOLLOW_SCHEMA, files_per_trigger).where(F.col("dst").isNotNull())
     running_counts(follows, F.col("dst"), "id", "records", table, checkpoint)
-    return latest_state(spark, table, "id", "records")
+    return keyed_table(spark, table, "id", "records")
 
 
 # ---------------------------------------------------------------- dedup
@@ -95,20 +82,15 @@ def stream_follower_count(spark: SparkSession, source: str, table: str, checkpoi
 RECORD_KEY = ["src", "dst", "created_at"]
 
 
-def _append_new_records(sink: str):
+def _add_new_records(sink: str):
+    add = append_batches(sink)
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.where(F.col("_first_batch") == F.col("_last_batch"))
-         .select(*RECORD_KEY, "ingested_at").withColumn("batch_id", F.lit(batch_id))
-         .write.mode("append").parquet(sink))
+        new = batch.where(F.col("_first_batch") == F.col("_last_batch"))
+        add(new.select(*RECORD_KEY, "ingested_at"), batch_id)
     return write
 
 
-def read_dedup_sink(spark: SparkSession, sink: str) -> DataFrame:
-    """Sink contents; a batch replayed after a failure wrote identical rows
-    under the same batch id, which collapse here."""
-    return spark.read.parquet(sink).distinct().select(*RECORD_KEY, "ingested_at")
-
-
 def stream_dedup_follows(spark: SparkSession, source: str, sink: str, checkpoint: str,
                          files_per_trigger: int | None = None) -> DataFrame:
     """Pass each record ``(src, dst, created_at)`` (nulls equal) once, with
@@ -127,8 +109,8 @@ def stream_dedup_follows(spark: SparkSession, source: str, sink: str, checkpoint
             .groupBy(*RECORD_KEY)
             .agg(F.min("ingested_at").alias("ingested_at"),
                  F.min("_batch_ts").alias("_first_batch"), F.max("_batch_ts").alias("_last_batch")))
-    _run(seen.writeStream.outputMode("update").foreachBatch(_append_new_records(sink)), checkpoint)
-    return read_dedup_sink(spark, sink)
+    _run(seen.writeStream.outputMode("update").foreachBatch(_add_new_records(sink)), checkpoint)
+    return read_batches(spark, sink)
 
 
 # ---------------------------------------------------------------- windows
