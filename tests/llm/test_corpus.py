@@ -13,6 +13,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 from weft.llm import byte_bpe, chat, fingerprint, jaccard, labels, packing, passages, quality, repeats, rules, toxicity
+from weft.llm.rows import identified
 
 WORD = r"[^\x20\x09-\x0D]+"
 SCHEMA = "doc_id bigint, text string, lang string, source string, place int, range string, score string"
@@ -123,6 +124,22 @@ def test_repeated_strings_are_removed_exactly(docs, texts):
         assert sum(r.end - r.start for r in got[i].removed) == gone.sum() and got[i].n_bytes == len(data)
 
 
+def test_texts_that_share_an_id_stay_apart(spark):
+    # Made-up rows without an id, more than a short checksum could tell apart.
+    rng = random.Random(7)
+    alone = [" ".join(str(rng.randrange(10**6)) for _ in range(rng.randint(60, 90))) for _ in range(3000)]
+    passage = " ".join(str(rng.randrange(10**6)) for _ in range(80))
+    sharing = [f"{chr(97 + i)} {passage} {chr(97 + i)}" for i in range(20)]
+    rows = [(None, t) for t in alone + sharing]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    assert identified(docs).select("doc", "tag").distinct().count() == len(rows)
+    first = min(sharing, key=lambda t: hashlib.md5(t.encode()).hexdigest())
+    kept = Counter(bytes(r.kept).decode() for r in repeats.without_repeats(docs, block_bytes=200_000).collect())
+    assert kept == Counter([*alone, first, *(t[0] * 2 for t in sharing if t != first)])
+    left = {r.text for r in passages.without_near_repeats(docs, block_bytes=200_000).collect()}
+    assert {*alone, first} <= left and not left & set(sharing) - {first}
+
+
 def test_similar_groups_equal_brute_force(docs, texts):
     def shingles(text):
         words = re.findall(WORD, re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))

@@ -29,6 +29,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weft.llm.rows import identified
 from weft.llm.storage import stored
 from weft.llm.textops import mix, prefix_hash, slices, span_hash, text_bytes, window_minima
 
@@ -38,6 +39,7 @@ BLOCK_BYTES = 12 << 20
 _SUFFIX = "name bigint, stretch bigint, doc bigint, place bigint, n int, again boolean"
 _SPAN = "name bigint, doc bigint, place bigint, n int, whole boolean"
 _STRINGS = "name bigint, doc bigint, place bigint, hashes binary"
+_OFFSET = 31  # bits of a place for the byte in its text, which is under 2 GB; the tag is above them
 
 
 def _names(prefix: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -73,7 +75,7 @@ def sampled_suffixes(docs: DataFrame) -> DataFrame:
             name, stretch, first, last = _names(prefix_hash(data), bounds)
             row = np.searchsorted(bounds, first, "right") - 1
             tag = b["tag"].to_numpy()[row]
-            yield _suffixes(name, stretch, b["doc"].to_numpy()[row], (tag << 36) | (first - bounds[row]), last - first + 1)
+            yield _suffixes(name, stretch, b["doc"].to_numpy()[row], (tag << _OFFSET) | (first - bounds[row]), last - first + 1)
     return docs.select("doc", "tag", "text").mapInArrow(run, _SUFFIX)
 
 
@@ -139,8 +141,8 @@ def _by_document(texts: pa.Table, spans: pa.Table) -> Iterator[tuple[int, np.nda
     doc, place, n, name = doc[order], place[order], n[order], name[order]
     for i, (own, tag) in enumerate(zip(texts["doc"].to_pylist(), texts["tag"].to_pylist(), strict=True)):
         a, b = np.searchsorted(doc, own, "left"), np.searchsorted(doc, own, "right")
-        a, b = a + np.searchsorted(place[a:b], [tag << 36, (tag + 1) << 36])
-        yield i, place[a:b] & ((1 << 36) - 1), n[a:b], name[a:b]
+        a, b = a + np.searchsorted(place[a:b], [tag << _OFFSET, tag << _OFFSET | (1 << _OFFSET) - 1])
+        yield i, place[a:b] & ((1 << _OFFSET) - 1), n[a:b], name[a:b]
 
 
 def without_repeats(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -150,14 +152,14 @@ def without_repeats(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFram
     Returns ``doc_id, n_bytes, removed, kept`` for every row, with the removed
     runs as ``start, end`` byte offsets and the other bytes joined.  A null
     text is empty.  A null id comes before all others; rows that share an id
-    are ordered by a checksum of their text, and equal rows are one document.
+    are ordered by a digest of their text, and equal rows are one document.
     ``block_bytes`` is the text that one task holds at a time, on average.
     """
-    docs = docs.select("doc_id", F.coalesce(F.col("doc_id").cast("bigint"), F.lit(-(1 << 63))).alias("doc"),
-                       F.coalesce("text", F.lit("")).alias("text"))
-    docs = docs.withColumn("tag", F.crc32("text").bitwiseAND(F.lit(2047)))
+    docs = identified(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")))
+    docs = docs.withColumn("tag", F.when(F.col("tag") < 1 << 63 - _OFFSET, F.col("tag")).otherwise(
+        F.raise_error(F.lit("too many texts share their ids"))))
     blocks = 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes
-    block = F.pmod(F.xxhash64("doc"), F.lit(blocks)).cast("int").alias("block")
+    block = F.pmod(F.xxhash64("doc", "tag"), F.lit(blocks)).cast("int").alias("block")
     texts = docs.select("*", block).repartition(int(blocks), "block")
     spans = stored(settled(sampled_suffixes(docs)), "repeats")
 
@@ -169,7 +171,7 @@ def without_repeats(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFram
                 doc, tag = texts["doc"][i].as_py(), texts["tag"][i].as_py()
                 for a, k, own in zip(first.tolist(), n.tolist(), name.tolist(), strict=True):
                     start = np.arange(a, a + k)
-                    out.append((own, doc, tag << 36 | a, span_hash(prefix, start, start + LENGTH).tobytes()))
+                    out.append((own, doc, tag << _OFFSET | a, span_hash(prefix, start, start + LENGTH).tobytes()))
         return pa.Table.from_arrays([pa.array([o[c] for o in out], pa.binary() if c == 3 else pa.int64()) for c in range(4)],
                                     ["name", "doc", "place", "hashes"])
 
@@ -190,7 +192,7 @@ def without_repeats(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFram
                          "kept": pa.array(kept, pa.binary())})
 
     def dealt(df: DataFrame):
-        return df.select("*", block).groupBy("block")
+        return df.withColumn("tag", F.shiftright("place", _OFFSET)).select("*", block).drop("tag").groupBy("block")
 
     open_spans = spans.where(~F.col("whole")).drop("whole")
     more = (texts.groupBy("block").cogroup(dealt(open_spans)).applyInArrow(single, _STRINGS)
