@@ -169,6 +169,22 @@ def test_shared_passages_are_found_and_cut(docs, texts):
     assert cut[65].text == texts[65] and len(re.findall(WORD, cut[66].text)) == 170
 
 
+def test_edited_passages_are_found(spark):
+    # Made-up passages of 60 words, repeated with two words changed.
+    rng = random.Random(8)
+
+    def prose(n):
+        return [str(rng.randrange(10**7)) for _ in range(n)]
+    rows = []
+    for i in range(600):
+        passage = prose(60)
+        edited = [*passage]
+        edited[rng.randint(8, 25)], edited[rng.randint(33, 51)] = prose(2)
+        rows += [(i, " ".join(prose(30) + passage + prose(30))), (1000 + i, " ".join(prose(20) + edited + prose(40)))]
+    found = {(r.doc_id, r.source_doc_id) for r in passages.near_repeats(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert found == {(1000 + i, i) for i in range(600)}
+
+
 def test_rule_statistics_equal_direct_counts(docs, texts):
     for r in rules.verdicts(docs).collect():
         text = texts[r.doc_id] or ""
