@@ -207,6 +207,18 @@ def test_rules_reject_outliers_only(spark):
     assert kept == set(range(200))
 
 
+def test_rules_judge_a_small_source_by_itself(spark):
+    rng = random.Random(5)
+
+    def text(words):
+        return " ".join(rng.choice(words) + str(rng.randint(0, 99)) for _ in range(120))
+    rows = [(i, text(["tale", "river", "a", "stone", "winter"]), "en", "large") for i in range(400)]
+    rows += [(500 + i, text(["TALE", "RIVER", "A", "STONE", "WINTER"]), "en", "small") for i in range(40)]
+    rows += [(600 + i, text(["$$$$", "%%%"]), "en", "small") for i in range(4)]
+    kept = {r.doc_id for r in rules.kept_rows(spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string")).collect()}
+    assert kept == {*range(400), *range(500, 540)}
+
+
 def test_classifiers_on_held_out_rows(spark):
     rng = random.Random(3)
     rows, known = [], []

@@ -1,7 +1,8 @@
 """Quality rules: text statistics, fixed limits and robust outliers.
 
 Texts that pass the fixed limits are compared with their peers, the texts of
-the same language and source.  The minimum-covariance-determinant estimate
+the same language and source, and the fewer those are, the more with the whole
+language.  The minimum-covariance-determinant estimate
 (the mean and covariance of the half of the peers that lie closest together)
 is not moved by bad texts among them; a text is rejected when its Mahalanobis
 distance from it is too large.  Everything is a column expression.
@@ -19,7 +20,7 @@ from weft.llm.storage import stored
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 WINDOW = 5
-MIN_PEERS = 300
+PRIOR_TEXTS = 300  # the wider group counts as much as so many peers
 CORE_SHARE = 0.5
 STEPS = 3
 CUT = 20.5  # the 0.999 quantile of chi-squared with five degrees of freedom
@@ -90,9 +91,8 @@ def _features() -> list[Column]:
 
 def _inverse(matrix: Column, size: int) -> Column:
     """Inverse of a row-major positive definite matrix, and its determinant."""
-    state = F.struct(matrix.alias("m"), F.lit(1.0).alias("det"))
-    for k in range(size):
-        def sweep(s: Column, k: int = k) -> Column:
+    def sweep(k: int) -> Callable[[Column], Column]:
+        def swept(s: Column) -> Column:
             m, pivot = s["m"], s["m"][k * size + k]
 
             def cell(x: Column, t: Column) -> Column:
@@ -102,18 +102,38 @@ def _inverse(matrix: Column, size: int) -> Column:
                         .when(j == k, -x / pivot)
                         .otherwise(x - F.get(m, i * size + k) * F.get(m, k * size + j) / pivot))
             return F.struct(F.transform(m, cell).alias("m"), (s["det"] * pivot).alias("det"))
-        state = let(state, sweep)
+        return swept
+    state = F.struct(matrix.alias("m"), F.lit(1.0).alias("det"))
+    for k in range(size):
+        state = let(state, sweep(k))
     return state
 
 
 def _estimate(rows: DataFrame, *keys: str) -> DataFrame:
-    """Mean, inverse covariance and determinant of each group's rows."""
+    """Mean, covariance, its inverse and determinant of each group's rows."""
     n = len(FEATURES)
     pairs = [F.avg(F.col(a) * F.col(b)) - F.avg(a) * F.avg(b) + (F.lit(FLOORS[a] ** 2) if a == b else 0.0)
              for a in FEATURES for b in FEATURES]
     means = rows.groupBy(*keys).agg(F.array(*[F.avg(f) for f in FEATURES]).alias("mean"), F.array(*pairs).alias("cov"))
-    return means.select(*keys, "mean", _inverse(F.col("cov"), n).alias("inv")).select(
-        *keys, "mean", F.col("inv.m").alias("inverse"), F.col("inv.det").alias("det"))
+    return means.select(*keys, "mean", "cov", _inverse(F.col("cov"), n).alias("inv")).select(
+        *keys, "mean", "cov", F.col("inv.m").alias("inverse"), F.col("inv.det").alias("det"))
+
+
+def _blend(own: Column, wider: Column, count: Column) -> Column:
+    """Mean and covariance of ``own`` and ``wider`` mixed.
+
+    The share of ``own`` grows steadily with its ``count`` of texts.  As in any
+    mixture, the gap between the means is part of the spread, so that a small
+    group far from the others is not rejected as a whole.
+    """
+    n, share = len(FEATURES), count / (count + PRIOR_TEXTS)
+
+    def gap(i: Column) -> Column:
+        return F.get(own["mean"], i) - F.get(wider["mean"], i)
+    return F.struct(
+        F.transform(own["mean"], lambda x, i: share * x + (1 - share) * F.get(wider["mean"], i)).alias("mean"),
+        F.transform(own["cov"], lambda x, t: share * x + (1 - share) * F.get(wider["cov"], t) + share * (1 - share)
+                    * gap(F.floor(t / n).cast("int")) * gap(t % n)).alias("cov"))
 
 
 def _distance() -> Column:
@@ -138,9 +158,9 @@ def verdicts(docs: DataFrame, cut: float = CUT) -> DataFrame:
     vary by chance (null where ``base_failed``).  ``kept``: the limits hold and
     the distance is at most ``cut``.
 
-    Peers are the texts of a language and source, of the language where those
-    are fewer than ``MIN_PEERS``, or all texts where those are too few as
-    well.  Null languages and sources are groups of their own.
+    Peers are the texts of a language and source.  Every such group has its own
+    estimate, blended with that of the language, which is blended with that of
+    all texts (:func:`_blend`).  Null languages and sources are groups of their own.
 
     The estimate starts from two cores, the texts nearest to the medians and
     the texts nearest to the mean; ``STEPS`` times, the half of the peers with
@@ -151,16 +171,12 @@ def verdicts(docs: DataFrame, cut: float = CUT) -> DataFrame:
     rows = stats.where(~F.col("base_failed")).select(
         F.coalesce("lang", F.lit("\0")).alias("lang_"), F.coalesce("source", F.lit("\0")).alias("source_"), *_features())
     sizes = rows.groupBy("lang_", "source_").agg(F.count(F.lit(1)).alias("n"))
+    sizes = stored(sizes, "peers")
     langs = sizes.groupBy("lang_").agg(F.sum("n").alias("n_lang"))
-    peers = sizes.join(langs, "lang_").select("lang_", "source_", F.when(
-        F.col("n") >= MIN_PEERS, F.concat_ws("\1", "lang_", "source_")).when(
-        F.col("n_lang") >= MIN_PEERS, F.col("lang_")).otherwise("").alias("peers"))
-    peers = stored(peers, "peers")
-    # A text counts for its own group and for the wider ones that smaller groups fall back on.
-    wider = F.array_distinct(F.array(F.concat_ws("\1", "lang_", "source_"), F.col("lang_"), F.lit("")))
-    rows = rows.withColumn("peers", F.explode(wider)).join(peers.select("peers").distinct(), "peers")
-
-    centre = rows.groupBy("peers").agg(*[F.array(F.median(f), F.avg(f)).alias("c_" + f) for f in FEATURES])
+    group, lang, everything = F.concat_ws("\1", F.lit("group"), "lang_", "source_"), F.concat_ws("\1", F.lit("lang"), "lang_"), F.lit("all")
+    rows = rows.withColumn("peers", F.explode(F.array(group, lang, everything)))
+
+    centre = rows.groupBy("peers").agg(*[F.array(F.percentile_approx(f, 0.5, 1000), F.avg(f)).alias("c_" + f) for f in FEATURES])
     started = rows.join(centre, "peers").withColumn("start", F.explode(F.array(F.lit(0), F.lit(1)))).withColumn(
         "d", sum(((F.col(f) - F.get("c_" + f, F.col("start"))) / FLOORS[f]) ** 2 for f in FEATURES))
     groups = None
@@ -170,8 +186,15 @@ def verdicts(docs: DataFrame, cut: float = CUT) -> DataFrame:
         limit = started.groupBy("peers", "start").agg(F.percentile_approx("d", CORE_SHARE, 1000).alias("limit"))
         core = started.select("peers", "start", "d", *FEATURES).join(limit, ["peers", "start"]).where("d <= limit")
         groups = stored(_estimate(core, "peers", "start"), "cores")
-    best = groups.groupBy("peers").agg(F.min_by(F.struct("mean", "inverse"), F.struct("det", "start")).alias("b"))
-    best = peers.join(best, "peers").select("lang_", "source_", "b.*")
+    best = groups.groupBy("peers").agg(F.min_by(F.struct("mean", "cov"), F.struct("det", "start")).alias("b"))
+    best = stored(best, "estimates")
+    whole, of_lang, own = (best.select(F.col("peers").alias("p_" + k), F.col("b").alias(k)) for k in ("whole", "of_lang", "own"))
+    best = (sizes.join(langs, "lang_").join(own, group == F.col("p_own")).join(of_lang, lang == F.col("p_of_lang"))
+            .join(whole, everything == F.col("p_whole"))
+            .withColumn("of_lang", _blend(F.col("of_lang"), F.col("whole"), F.col("n_lang")))
+            .withColumn("b", _blend(F.col("own"), F.col("of_lang"), F.col("n")))
+            .select("lang_", "source_", "b.mean", _inverse(F.col("b.cov"), len(FEATURES))["m"].alias("inverse")))
+    best = stored(best, "blended")
     judged = (stats.select("*", F.coalesce("lang", F.lit("\0")).alias("lang_"), F.coalesce("source", F.lit("\0")).alias("source_"),
                            *_features()).join(best, ["lang_", "source_"], "left"))
     distance = _distance() * F.col("n_words") / (F.col("n_words") + 50)
