@@ -250,6 +250,16 @@ def test_chat_perspectives(spark):
     assert [row.text[m.start:m.end] for m in row.mask] == ["Hi<|end|>\n"]
 
 
+def test_chat_parts_are_bounded_without_ids_and_numbers(spark):
+    # Invented turns.
+    turns = [(None, i % 3 or None, "ann" if i % 2 else "bob", f"{i:04}" if i % 5 else "same") for i in range(1000)] + [(1, 1, "ann", "Hi")]
+    rows = chat.perspectives(spark.createDataFrame(turns, "conv_id bigint, turn int, role string, text string").repartition(4)).collect()
+    assert max(r.text.count("<|end|>") for r in rows) == chat.PART_TURNS
+    whole = "".join(r.text for r in sorted((r for r in rows if r.conv_id is None and r.speaker == "ann"), key=lambda r: (r.part, r.piece)))
+    expected = sorted((n or 0, role, text) for conv, n, role, text in turns if conv is None)
+    assert whole == "".join(("<|assistant|>\n" if role == "ann" else "<|user name=bob|>\n") + text + "<|end|>\n" for _, role, text in expected)
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], SCHEMA)
     table = spark.createDataFrame([], "doc_id bigint, quality int, toxic int")
