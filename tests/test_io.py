@@ -35,7 +35,7 @@ def test_string_edges(spark):
     lines = ["1,2", "1,2,", "1,2,3", "1,", "1", "", ",2", "1,02", "x,2", " 1, 2 ", "1,2\r", "1,2,\r"]
     dropped = [tuple(r) for r in parse_string_edges(lines_df(spark, lines), on_bad="drop").collect()]
     assert dropped == [("1", "2"), ("1", "2"), ("", "2"), ("1", "02"), ("x", "2"), (" 1", " 2 "), ("1", "2\r")]
-    with pytest.raises(Exception, match="exactly two fields"):
+    with pytest.raises(Exception, match="without a second field"):
         parse_string_edges(lines_df(spark, lines), on_bad="fail").count()
     ok = parse_string_edges(lines_df(spark, ["1,2", ",2", " a,b"]), on_bad="fail")
     assert [tuple(r) for r in ok.collect()] == [("1", "2"), ("", "2"), (" a", "b")]

@@ -28,6 +28,11 @@ def is_two_field_line(line: Column | str) -> Column:
     return _c(line).rlike(TWO_FIELD_PATTERN)
 
 
+def has_second_field(line: Column | str) -> Column:
+    """Whether a comma is left once the commas at the line's end are removed."""
+    return F.regexp_replace(_c(line), ",+\\z", "").contains(",")
+
+
 def field(line: Column | str, index: int, sep: str = ",") -> Column:
     """The ``index``-th (0-based) field of ``line``; null when absent."""
     return F.get(F.split(_c(line), sep, -1), index)

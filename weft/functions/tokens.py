@@ -32,3 +32,15 @@ def single_space_tokens(line: Column | str) -> Column:
     c = F.col(line) if isinstance(line, str) else line
     return (F.when(c.rlike("^ +\\z"), F.array().cast("array<string>"))
             .otherwise(F.split(F.regexp_replace(c, " +\\z", ""), " ", -1)))
+
+
+def run_lengths(ordered: Column | str) -> Column:
+    """``[(word, n), ...]`` for an ascending array of tokens: each distinct token
+    and how often it occurs.  Pass a column, not an expression that builds the
+    array, which would be evaluated for every element."""
+    c = F.col(ordered) if isinstance(ordered, str) else ordered
+    places = F.sequence(F.lit(1), F.size(c))
+    starts = F.filter(F.when(F.size(c) > 0, places).otherwise(F.array().cast("array<int>")),
+                      lambda i: (i == 1) | (F.get(c, i - 1) != F.get(c, i - 2)))
+    return F.transform(F.arrays_zip(starts.alias("at"), F.slice(F.concat(starts, F.array(F.size(c) + 1)), 2, F.size(starts)).alias("end")),
+                       lambda s: F.struct(F.get(c, s["at"] - 1).alias("word"), (s["end"] - s["at"]).cast("bigint").alias("n")))

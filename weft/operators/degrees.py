@@ -6,9 +6,11 @@ combined map-side instead of being shuffled to one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from weft.functions.fields import field, parse_long, strip_control
+
 
 def follower_count(edges: DataFrame, nodes: DataFrame, dst: str = "dst", node_id: str = "id") -> DataFrame:
     """In-degree of every distinct listed node, zeros included: ``id, followers``.
@@ -74,3 +76,52 @@ def unlisted_targets(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     counts = (edges.where(F.col("dst").isNotNull())
               .groupBy(F.col("dst").alias("id")).agg(F.count(F.lit(1)).alias("records")))
     return counts.join(nodes.select("id"), "id", "left_anti")
+
+
+def follower_gains(edges: DataFrame) -> DataFrame:
+    """When each account gained each follower: ``id, follower, gained_at``, the
+    first dated follow of the pair.  Self-follows and follows without a target
+    or a date are ignored."""
+    return (edges.where("dst <> src AND created_at IS NOT NULL")
+            .groupBy(F.col("dst").alias("id"), F.col("src").alias("follower")).agg(F.min("created_at").alias("gained_at")))
+
+
+def utc_month(ts: Column | str) -> Column:
+    """First day of the UTC month of a timestamp, in any session time zone."""
+    days = F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int")
+    return F.trunc(F.date_add(F.lit("1970-01-01").cast("date"), days), "month")
+
+
+def follower_history(edges: DataFrame) -> DataFrame:
+    """``id, month, gained, total`` for every account and UTC month in which it
+    gained a follower, with the total reached by the month's end.
+
+    Gains are counted by month first, so the running total of an account with
+    millions of followers passes over one row for each month.
+    """
+    monthly = (follower_gains(edges).groupBy("id", utc_month("gained_at").alias("month"))
+               .agg(F.count(F.lit(1)).alias("gained")))
+    so_far = Window.partitionBy("id").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    return monthly.select("id", "month", "gained", F.sum("gained").over(so_far).alias("total"))
+
+
+def follow_line_degrees(lines: DataFrame, modulus: int = 100) -> DataFrame:
+    """``id, degree, targets`` from raw follow lines: lines of each follower id
+    divisible by ``modulus``, and those of them that name a target.
+
+    A line counts if its first field is an integer of 64 bits; others are
+    passed over.  Any text in the second field is a target.
+    """
+    parsed = lines.select(parse_long(field("line", 0)).alias("id"),
+                          (F.coalesce(strip_control(field("line", 1)), F.lit("")) != "").cast("bigint").alias("named"))
+    return (parsed.where(F.col("id") % modulus == 0).groupBy("id")
+            .agg(F.count(F.lit(1)).alias("degree"), F.sum("named").alias("targets")))
+
+
+def follower_ranking(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``position, id, followers`` of every listed account: most distinct
+    followers first, ties by smaller id."""
+    from weft.operators.order import numbered
+    counts = nodes.select("id").distinct().join(distinct_followers(edges), "id", "left")
+    counts = counts.select("id", F.coalesce("followers", F.lit(0).cast("bigint")).alias("followers"))
+    return numbered(counts, "position", F.col("followers").desc(), F.col("id")).select("position", "id", "followers")

@@ -52,6 +52,21 @@ def adjacency_sets(edges: DataFrame) -> DataFrame:
             .agg(F.sort_array(F.collect_set("dst")).alias("neighbors")))
 
 
+def adjacency_entries(edges: DataFrame) -> DataFrame:
+    """``id, neighbor, count``: every account's undirected neighbours as rows, with
+    their number of follow records in either direction, for accounts whose
+    neighbour list would not fit one row.  A self-follow counts twice."""
+    return (symmetrize_edges(edges).groupBy(F.col("src").alias("id"), F.col("dst").alias("neighbor"))
+            .agg(F.count(F.lit(1)).alias("count")))
+
+
+def common_target_wedge_count(edges: DataFrame) -> DataFrame:
+    """``id, wedges``: how many rows :func:`common_target_wedges` lists with each
+    middle account, which is the square of its follow records."""
+    n = F.count(F.lit(1))
+    return non_null(edges).groupBy(F.col("dst").alias("id")).agg((n * n).alias("wedges"))
+
+
 def common_target_wedges(edges: DataFrame, broadcast: bool = False,
                          slice_rows: int = DEFAULT_SLICE_ROWS) -> DataFrame:
     """All ``a -> b <- c`` as a bag (pairs of rows sharing a target, a row

@@ -128,17 +128,35 @@ def uniform_ranks(links: DataFrame, marker: int | None = DANGLING) -> DataFrame:
 class RankGraph:
     """Links and pages prepared once for the passes of ``pagerank``.
 
-    ``links`` holds ``(src, slice, dst, w)``: distinct pairs with their row
-    count, partitioned and sorted by ``(src, slice)`` and kept in memory/disk
-    across passes.  ``pages`` holds ``(id, out, slices)``: every page with its
-    out-link count and the number of slices its links are cut into.  ``n`` is
-    the number of pages (the only value that reaches the driver).
+    ``links`` holds ``(src, dst, w)``: distinct pairs with their row count,
+    partitioned and sorted by ``src`` and kept in memory/disk across passes.
+    ``pages`` holds ``(id, out)``: every page with its out-link count.  ``n`` is the
+    number of pages.  If a source has more than ``slice_rows`` link rows,
+    ``links`` also has the column ``slice``, by which sources are cut up.
     """
 
-    def __init__(self, links: DataFrame, pages: DataFrame, n: int):
+    def __init__(self, links: DataFrame, pages: DataFrame, n: int, slice_rows: int | None):
         self.links = links
         self.pages = pages
         self.n = n
+        self.slice_rows = slice_rows
+
+    def incoming(self, shares: DataFrame) -> DataFrame:
+        """``id, s``: the sum of ``shares (src, share)`` over the links to each page.
+
+        Only the shares move to the links, one row for each page and one for
+        each slice of a page that is cut up.  Sums are combined before their
+        shuffle.
+        """
+        keys = ["src"]
+        if self.slice_rows:
+            n = F.ceil(F.col("out") / F.lit(self.slice_rows)).cast("int")
+            whole = shares.where(F.col("out") <= self.slice_rows).select("src", F.lit(0).alias("slice"), "share")
+            cut = shares.where(F.col("out") > self.slice_rows).select(
+                "src", F.explode(F.sequence(F.lit(0), n - 1)).alias("slice"), "share")
+            shares, keys = whole.unionByName(cut), ["src", "slice"]
+        return (self.links.join(shares.select(*keys, "share"), keys)
+                .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("w") * F.col("share")).alias("s")))
 
     def release(self) -> None:
         self.links.unpersist()
@@ -161,40 +179,38 @@ def prepare_graph(links: DataFrame, extra_pages: DataFrame | None = None,
     l = links.select("src", "dst").where(F.col("dst").isNotNull())
     if sink_id is not None:
         l = l.where((F.col("dst") != sink_id) & (F.col("src") != sink_id))
-    ids = links.select(F.explode(F.array("src", "dst")).alias("id"))
+    # Every endpoint with 1 for each of its out-links: one shuffle finds the
+    # pages and counts their links, combined before it.
+    real = F.lit(True) if sink_id is None else F.col("dst") != sink_id
+    ends = links.select(F.inline(F.array(
+        F.struct(F.col("src").alias("id"), (F.col("dst").isNotNull() & real).cast("int").alias("out")),
+        F.struct(F.col("dst").alias("id"), F.lit(0).alias("out")))))
     if extra_pages is not None:
-        ids = ids.unionByName(extra_pages.select("id"))
-    ids = ids.where(F.col("id").isNotNull())
-    if sink_id is not None:
-        ids = ids.where(F.col("id") != sink_id)
+        ends = ends.unionByName(extra_pages.select("id", F.lit(0).alias("out")))
+    ends = ends.where(F.col("id").isNotNull() if sink_id is None else F.col("id") != sink_id)
     nparts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    out = l.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("rows"))
-    slices = F.ceil(F.col("rows") / F.lit(slice_rows)).cast("int")
-    split = out.where(F.col("rows") > slice_rows).select(F.col("id").alias("src"), slices.alias("slices"))
-    weighted = (l.join(split, "src", "left")
-                .select("src", F.pmod(F.xxhash64("dst"), F.coalesce("slices", F.lit(1))).cast("int").alias("slice"),
-                        "dst")
-                .repartition(nparts, "src", "slice")
-                .groupBy("src", "slice", "dst").agg(F.count(F.lit(1)).cast("double").alias("w"))
-                .sortWithinPartitions("src", "slice").persist(StorageLevel.MEMORY_AND_DISK))
-    pages = (ids.distinct().join(out, "id", "left")
-             .select("id", F.coalesce("rows", F.lit(0)).cast("double").alias("out"),
-                     F.coalesce(slices, F.lit(1)).alias("slices"))
-             .repartition(nparts, "id").persist(StorageLevel.MEMORY_AND_DISK))
-    n = pages.count()
-    return RankGraph(weighted, pages, n)
+    pages = ends.groupBy("id").agg(F.sum(F.coalesce("out", F.lit(0))).cast("double").alias("out")).persist(StorageLevel.MEMORY_AND_DISK)
+    n, most = pages.agg(F.count(F.lit(1)), F.max("out")).first()
+    keys = ["src"]
+    if most is not None and most > slice_rows:
+        large = pages.where(F.col("out") > slice_rows).select(F.col("id").alias("src"), "out")
+        slices = F.coalesce(F.ceil(F.col("out") / F.lit(slice_rows)), F.lit(1))
+        l = l.join(large, "src", "left").select("src", F.pmod(F.xxhash64("dst"), slices).cast("int").alias("slice"), "dst")
+        keys = ["src", "slice"]
+    weighted = (l.repartition(nparts, *keys).groupBy(*keys, "dst").agg(F.count(F.lit(1)).cast("double").alias("w"))
+                .sortWithinPartitions(*keys).persist(StorageLevel.MEMORY_AND_DISK))
+    return RankGraph(weighted, pages, n, slice_rows if len(keys) > 1 else None)
 
 
 def start_ranks(graph: RankGraph, ranks: DataFrame | None = None) -> DataFrame:
-    """``(id, out, slices, rank, prev)``: ``1/N`` per page, or the stored ``ranks``
-    (``0.0`` for pages without a row; rows for ids that are not pages are
-    ignored).  ``prev`` is the rank before the last pass (null at the
-    start)."""
+    """``(id, out, rank, prev)``: ``1/N`` per page, or the stored ``ranks`` (``0.0``
+    for pages without a row; rows for ids that are not pages are ignored).
+    ``prev`` is the rank before the last pass (null at the start)."""
     if ranks is None:
-        state = graph.pages.withColumn("rank", F.lit(1.0 / graph.n) if graph.n else F.lit(0.0))
+        state = graph.pages.withColumn("rank", F.lit(1.0 / max(graph.n, 1)))
     else:
         state = (graph.pages.join(ranks.select("id", "rank"), "id", "left")
-                 .select("id", "out", "slices", F.coalesce("rank", F.lit(0.0)).alias("rank")))
+                 .select("id", "out", F.coalesce("rank", F.lit(0.0)).alias("rank")))
     return state.withColumn("prev", F.lit(None).cast("double"))
 
 
@@ -210,27 +226,15 @@ def pass_stats(state: DataFrame) -> tuple[float, float]:
 
 def pagerank_pass(graph: RankGraph, state: DataFrame, damping: float = DAMPING) -> DataFrame:
     """One pass: ``r'(p) = (1-d)/N + d * (sum r(q) w(q,p) / out(q) + D/N)``
-    where ``D`` is the rank held by pages without out-links.
-
-    The links are partitioned and sorted by ``(src, slice)`` and cached once, so
-    only the page shares move to meet them: one row per page, and one per slice
-    for pages with very many links.  Sums per target are combined map-side
-    before their shuffle.  ``D`` is a one-row aggregate attached by a broadcast
-    cross join.
-    """
-    n = float(graph.n)
-    share = state.where(F.col("out") > 0).select(
-        F.col("id").alias("src"), F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"),
-        (F.col("rank") / F.col("out")).alias("share"))
-    incoming = (graph.links.join(share, ["src", "slice"])
-                .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("w") * F.col("share")).alias("s")))
-    dangling = state.where(F.col("out") == 0).agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("dmass"))
-    base = (state.select("id", "out", "slices", F.col("rank").alias("prev"))
-            .join(incoming, "id", "left")
-            .crossJoin(F.broadcast(dangling)))
+    where ``D`` is the rank held by pages without out-links, a one-row
+    aggregate attached by a broadcast cross join."""
+    n = float(max(graph.n, 1))
+    shares = state.where("out > 0").select(F.col("id").alias("src"), "out", (F.col("rank") / F.col("out")).alias("share"))
+    dangling = state.where("out = 0").agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("dmass"))
     rank = (F.lit((1 - damping) / n)
             + F.lit(damping) * (F.coalesce("s", F.lit(0.0)) + F.col("dmass") / F.lit(n)))
-    return base.select("id", "out", "slices", rank.alias("rank"), "prev")
+    return (state.select("id", "out", F.col("rank").alias("prev")).join(graph.incoming(shares), "id", "left")
+            .crossJoin(F.broadcast(dangling)).select("id", "out", rank.alias("rank"), "prev"))
 
 
 def iterate(graph: RankGraph, state: DataFrame, damping: float = DAMPING,
@@ -287,11 +291,6 @@ def converged_error(n: int, rel: float = 1e-6, damping: float = DAMPING) -> floa
     return rel * (1 - damping) / max(n, 1)
 
 
-def approx_error(n: int, abs_err: float = 0.5) -> float:
-    """L1 error that keeps every rank within ``abs_err / N``."""
-    return abs_err / max(n, 1)
-
-
 def passes_needed(error: float, damping: float = DAMPING) -> int:
     """Passes after which the L1 error is at most ``error`` on any graph.  Two
     rank vectors differ by at most 2, and each pass shrinks that by ``d``."""
@@ -316,6 +315,42 @@ def pagerank_until(links: DataFrame, extra_pages: DataFrame | None, sink_id: int
     return result.select("id", "rank")
 
 
+def pagerank_by_pushing(links: DataFrame, extra_pages: DataFrame | None = None, sink_id: int | None = None,
+                        rel: float = 0.05, damping: float = DAMPING, partitions: int | None = None,
+                        check_every: int = 4) -> DataFrame:
+    """PageRank with every rank within about ``rel`` of its exact value, by
+    moving only what still changes: ``id, rank``.
+
+    Every page has an estimate and a residual that has not been passed on yet.
+    In round ``t`` the pages whose residual is above ``rel / t`` of their
+    estimate add it to the estimate and send it along their links; the others
+    wait until enough has gathered.  What is still to come to a page is at most
+    ``t`` times the largest such share of its rank, so the error is within ``rel``
+    once no page is above the bound.  The rank of pages without links would
+    be shared evenly, which only scales all ranks, so it is left out and the
+    estimates are scaled to sum to 1 at the end.
+    """
+    graph = prepare_graph(links, extra_pages, sink_id, partitions)
+    checkpoint_dir(links.sparkSession)
+    state = graph.pages.select("id", "out", F.lit(0.0).alias("rank"), F.lit(1.0 / max(graph.n, 1)).alias("waiting"))
+    t = 0
+    while True:
+        moves = F.col("waiting") > F.col("rank") * F.lit(rel / (t + 1))
+        if t % check_every == 0 and state.where(moves).isEmpty():
+            break
+        shares = state.where(moves & (F.col("out") > 0)).select(
+            F.col("id").alias("src"), "out", (F.col("waiting") * damping / F.col("out")).alias("share"))
+        kept = state.select("id", "out", (F.col("rank") + F.when(moves, F.col("waiting")).otherwise(0.0)).alias("rank"),
+                            F.when(moves, 0.0).otherwise(F.col("waiting")).alias("waiting"))
+        state = (kept.join(graph.incoming(shares), "id", "left")
+                 .select("id", "out", "rank", (F.col("waiting") + F.coalesce("s", F.lit(0.0))).alias("waiting"))
+                 .checkpoint(eager=True))
+        t += 1
+    graph.release()
+    estimate = F.col("rank") + F.col("waiting")
+    return state.crossJoin(F.broadcast(state.agg(F.sum(estimate).alias("all")))).select("id", (estimate / F.col("all")).alias("rank"))
+
+
 def top_ranked(ranks: DataFrame, k: int = 100, rel: float = 1e-9) -> DataFrame:
     """The ``k`` highest ranks: ``position, id, rank``.  Ranks within ``rel`` of
     their neighbour in the order are equal, and the smaller id goes first.

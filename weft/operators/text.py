@@ -7,10 +7,10 @@ word frequencies on the map side before anything is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from weft.functions.tokens import single_space_tokens, whitespace_tokens
+from weft.functions.tokens import run_lengths, single_space_tokens, whitespace_tokens
 
 
 def tokens(lines: DataFrame, col: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
@@ -41,3 +41,34 @@ def top_words(lines: DataFrame, k: int = 100, col: str = "line") -> DataFrame:
     from weft.operators.common import top_k
     return top_k(word_count(lines, col), k, [F.col("n").desc(), F.col("word").asc()],
                  ["word", "n"])
+
+
+def term_counts(docs: DataFrame, doc_id: str = "doc_id", col: str = "text") -> DataFrame:
+    """How often each word occurs in each document: ``doc_id, word, n``.  Each
+    text is counted where it lies, without a shuffle."""
+    ordered = docs.where(F.col(col).isNotNull()).select(doc_id, F.array_sort(whitespace_tokens(col)).alias("words"))
+    return ordered.select(doc_id, F.inline(run_lengths("words")))
+
+
+def document_keywords(docs: DataFrame, k: int = 10, rel: float = 1e-9) -> DataFrame:
+    """The ``k`` words that set each document apart: ``doc_id, position, word, n,
+    score``, where ``score = n * ln(N / d)`` for ``n`` occurrences in the document
+    and ``d`` of all ``N`` documents that hold the word.
+
+    Scores within ``rel`` of their neighbour in the order are equal, and the
+    word decides.  Texts that are null or hold no word give no row but count
+    in ``N``.  Frequencies are combined before they are shuffled; joined back,
+    a word of most documents is a hot key only on the side of the documents,
+    which adaptive execution splits.
+    """
+    counts = term_counts(docs)
+    held_by = counts.groupBy("word").agg(F.count(F.lit(1)).alias("d"))
+    total = docs.agg(F.count(F.lit(1)).alias("total"))
+    scored = (counts.join(held_by, "word").crossJoin(F.broadcast(total))
+              .select("doc_id", "word", "n", (F.col("n") * F.log(F.col("total") / F.col("d"))).alias("score")))
+    best = Window.partitionBy("doc_id").orderBy(F.col("score").desc())
+    apart = F.coalesce(F.lag("score").over(best) * (1 - rel) > F.col("score"), F.lit(False)).cast("int")
+    level = F.sum("apart").over(best)  # equal scores are one step of this window's frame
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("level", "word"))
+    return (scored.withColumn("apart", apart).withColumn("level", level).withColumn("position", place)
+            .where(F.col("position") <= k).select("doc_id", "position", "word", "n", "score"))

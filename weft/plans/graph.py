@@ -27,6 +27,12 @@ ADJACENCY_SETS_SQL = f"""
 SELECT x AS id, list_sort(list(DISTINCT y)) AS neighbors FROM {_U} GROUP BY x
 """
 
+ADJACENCY_ENTRIES_SQL = f"""
+SELECT src AS id, dst AS neighbor, count(*)::BIGINT AS count FROM ({SYMMETRIZE_EDGES_SQL}) GROUP BY src, dst
+"""
+
+COMMON_TARGET_WEDGE_COUNT_SQL = f"SELECT dst AS id, (count(*) * count(*))::BIGINT AS wedges FROM {_E} GROUP BY dst"
+
 COMMON_TARGET_WEDGES_SQL = f"""
 SELECT e1.src AS a, e1.dst AS b, e2.src AS c FROM {_E} e1 JOIN {_E} e2 ON e1.dst = e2.dst
 """
@@ -159,3 +165,11 @@ def clustering_coefficient(spark: SparkSession, root: str) -> DataFrame:
 
 def edge_common_neighbors(spark: SparkSession, root: str) -> DataFrame:
     return t.edge_common_neighbors(edges(spark, root))
+
+
+def adjacency_entries(spark: SparkSession, root: str) -> DataFrame:
+    return g.adjacency_entries(edges(spark, root))
+
+
+def common_target_wedge_count(spark: SparkSession, root: str) -> DataFrame:
+    return g.common_target_wedge_count(edges(spark, root))

@@ -29,10 +29,10 @@ def read_edges_string_drop(spark: SparkSession, root: str) -> DataFrame:
     return parse_string_edges(edge_lines(spark, root), on_bad="drop")
 
 
-def read_edges_string_fail(spark: SparkSession, root: str) -> DataFrame:
-    """Fails when any line lacks exactly two fields (the raw lines hold such
-    lines, so on them the read raises)."""
-    return parse_string_edges(edge_lines(spark, root).select("line"), on_bad="fail")
+def read_text_edge_files(spark: SparkSession, path: str) -> DataFrame:
+    """Text edges from headerless edge files; fails on a line without a second
+    field."""
+    return read_edges(spark, path, id_type="string", on_bad="fail")
 
 
 def read_edge_files(spark: SparkSession, path: str) -> DataFrame:

@@ -19,42 +19,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from weft.operators import degrees, ranks, text, triangles
+from weft.plans import searches
+from weft.plans.inputs import read_edge_input, read_node_text_ids, read_rank_input
 from weft.session import checkpoint_dir, new_work_path
 from weft.sinks.text import write_csv, write_delimited, write_formatted
-from weft.sources.edges import parse_int_edges, parse_ranks, parse_string_edges
+from weft.sources.edges import parse_string_edges
 from weft.sources.text import read_line_table, read_lines
 from weft.tables import table_path
 
-EDGE_SCHEMA = T.StructType([T.StructField("src", T.LongType()), T.StructField("dst", T.LongType())])
-RANK_SCHEMA = T.StructType([T.StructField("id", T.LongType()), T.StructField("rank", T.DoubleType())])
 COUNT_SCHEMA = T.StructType([T.StructField("id", T.LongType()), T.StructField("degree", T.LongType())])
 
 
-# ---------------------------------------------------------------- inputs
-
-def read_edge_input(spark: SparkSession, path: str, fmt: str = "text", target: str = "required") -> DataFrame:
-    """``src, dst`` as integers: ``src,dst`` text lines, or a table.  ``target``
-    says whether a line needs its second field (see ``parse_int_edges``)."""
-    if fmt == "text":
-        return parse_int_edges(read_lines(spark, path), target=target)
-    return spark.read.schema(EDGE_SCHEMA).format(fmt).load(path).select("src", "dst")
-
-
-def read_rank_input(spark: SparkSession, path: str, fmt: str = "text") -> DataFrame:
-    """``id, rank``: ``id,rank`` text lines, or a table."""
-    if fmt == "text":
-        return parse_ranks(read_lines(spark, path))
-    return spark.read.schema(RANK_SCHEMA).format(fmt).load(path).select("id", "rank")
-
-
-def read_node_text_ids(spark: SparkSession, path: str, fmt: str = "text") -> DataFrame:
-    """Node ids as text: each line of a node file, or ``id`` of a table in
-    plain decimal."""
-    if fmt == "text":
-        return read_lines(spark, path).select(F.col("line").alias("id"))
-    return spark.read.format(fmt).load(path).select(F.col("id").cast("string").alias("id"))
-
-
 # ---------------------------------------------------------------- jobs
 
 def word_count_job(spark: SparkSession, input_path: str, output: str, fmt: str = "text") -> DataFrame:
@@ -100,6 +75,25 @@ def degree_count_dataset_job(spark: SparkSession, input_path: str, output: str,
     return counts
 
 
+def follow_file_degrees_job(spark: SparkSession, input_path: str, output: str, fmt: str = "text") -> DataFrame:
+    """Lines and named targets per follower id divisible by 100, written as
+    ``id<TAB>degree<TAB>targets``.  Lines without a numeric first field are
+    passed over, and the target may be missing or be any text."""
+    counts = degrees.follow_line_degrees(read_line_table(spark, input_path, fmt))
+    write_delimited(counts, output)
+    return counts
+
+
+def follower_ranking_job(spark: SparkSession, follows_path: str, nodes_path: str, output: str,
+                         fmt: str = "text") -> DataFrame:
+    """All listed accounts by followers, written as ``position<TAB>id<TAB>followers``
+    lines in order within each file and from file to file."""
+    nodes = read_node_text_ids(spark, nodes_path, fmt).select(F.col("id").cast("bigint").alias("id"))
+    ranking = degrees.follower_ranking(read_edge_input(spark, follows_path, fmt, "optional"), nodes)
+    write_delimited(ranking, output, sort_by=["position"])
+    return ranking
+
+
 def _report(df: DataFrame, output: str) -> DataFrame:
     """Write a one-row count as headerless CSV and print it."""
     write_csv(df, output)
@@ -261,6 +255,18 @@ def degree_count_dataset_job_query(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(COUNT_SCHEMA).csv(out)
 
 
+def follow_file_degrees_query(spark: SparkSession, root: str) -> DataFrame:
+    out = new_work_path(spark, "follow_file_degrees")
+    follow_file_degrees_job(spark, table_path(root, "edge_lines"), out, "parquet")
+    return spark.read.schema("id bigint, degree bigint, targets bigint").csv(out, sep="\t")
+
+
+def follower_ranking_query(spark: SparkSession, root: str) -> DataFrame:
+    out = new_work_path(spark, "follower_ranking")
+    follower_ranking_job(spark, table_path(root, "follow_edges"), table_path(root, "user_nodes"), out, "parquet")
+    return spark.read.schema("position bigint, id bigint, followers bigint").csv(out, sep="\t")
+
+
 def _count_query(job, name: str, schema: str):
     def run(spark: SparkSession, root: str) -> DataFrame:
         out = new_work_path(spark, name)
@@ -331,6 +337,14 @@ JOBS = {
     "pagerank": (pagerank_job, 3),
     "pagerank-resume": (pagerank_resume_job, 4),
     "initial-ranks": (initial_ranks_job, 2),
+    "follow-file-degrees": (follow_file_degrees_job, 2),
+    "follower-ranking": (follower_ranking_job, 3),
+    "friend-circles": (searches.friend_circles_job, 2),
+    "click-depth": (searches.click_depth_job, 2),
+    "link-structure": (searches.link_structure_job, 2),
+    "follower-history": (searches.follower_history_job, 2),
+    "document-keywords": (searches.document_keywords_job, 2),
+    "inverted-index": (searches.inverted_index_job, 2),
 }
 
 
@@ -365,6 +379,23 @@ FROM (SELECT DISTINCT id FROM user_nodes) n LEFT JOIN c ON c.dst = CAST(n.id AS
 """
 
 
+# Lines and named targets per follower id (DuckDB), view ``edge_lines``.
+FOLLOW_FILE_DEGREES_SQL = """
+WITH f AS (SELECT regexp_replace(split_part(line, ',', 1), '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS a,
+                  split_part(line, ',', 2) AS b FROM edge_lines),
+p AS (SELECT TRY_CAST(a AS BIGINT) AS id, regexp_matches(b, '[^\\x00-\\x20]') AS named
+      FROM f WHERE regexp_full_match(a, '[+-]?[0-9]+'))
+SELECT id, count(*)::BIGINT AS degree, (count(*) FILTER (named))::BIGINT AS targets FROM p WHERE id % 100 = 0 GROUP BY id
+"""
+
+# All listed accounts by distinct followers (DuckDB), views ``user_nodes``, ``follow_edges``.
+FOLLOWER_RANKING_SQL = """
+WITH f AS (SELECT dst AS id, count(DISTINCT src) AS n FROM follow_edges WHERE src <> dst GROUP BY dst),
+a AS (SELECT DISTINCT u.id, coalesce(f.n, 0) AS followers FROM user_nodes u LEFT JOIN f USING (id))
+SELECT row_number() OVER (ORDER BY followers DESC, id) AS position, id, followers FROM a
+"""
+
+
 def _count_of(sql: str, name: str = "n") -> str:
     return f"SELECT count(*)::BIGINT AS {name} FROM ({sql})"
 

@@ -4,6 +4,9 @@
 writers render each row to one string column and write it with
 ``write.text``.  All default to ``errorifexists``: an existing output folder
 makes the write fail instead of being replaced.
+
+With ``sort_by`` the lines are in order within each file, and from file to file
+by file name: rows are dealt to tasks by ranges of the key and sorted there.
 """
 
 from __future__ import annotations
@@ -12,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _text(df: DataFrame, line, path: str, mode: str, sort_by: list[str] | None) -> None:
-    out = df.sortWithinPartitions(*sort_by) if sort_by else df
+def _text(df: DataFrame, line, path: str, mode: str, sort_by: list | None) -> None:
+    out = df.orderBy(*sort_by) if sort_by else df
     out.select(line.alias("value")).write.mode(mode).option("lineSep", "\n").text(path)
 
 

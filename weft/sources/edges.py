@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weft.functions.fields import field, is_two_field_line, parse_long, require, strip_control
+from weft.functions.fields import field, has_second_field, is_two_field_line, parse_long, require, strip_control
 from weft.sources.text import read_lines
 
 ON_BAD = ("fail", "drop", "null")
@@ -66,18 +66,21 @@ def parse_int_edges(lines: DataFrame, on_bad: str = "fail", line: str = "line",
 
 
 def parse_string_edges(lines: DataFrame, on_bad: str = "fail", line: str = "line") -> DataFrame:
-    """Untrimmed text ``src, dst`` from lines of exactly two fields (a first
-    field without commas, a comma, a non-empty second field, then only
-    commas).  ``on_bad='fail'`` raises on the first other line; ``'drop'``
-    drops it."""
+    """Untrimmed text ``src, dst`` from the first two fields of each line.
+
+    ``on_bad='fail'`` raises on the first line without a second field; commas
+    at a line's end are ignored, and so are further fields.  ``'drop'`` keeps
+    only lines of exactly two fields (a first field without commas, a comma, a
+    non-empty second field, then only commas), and ``'null'`` keeps the others
+    with ``good = false``."""
     _check(on_bad)
     keep = [c for c in lines.columns if c != line]
     ok = is_two_field_line(line)
     src = field(line, 0)
     dst = field(line, 1)
     if on_bad == "fail":
-        msg = _line_message("edge line without exactly two fields: ", line)
-        return lines.where(require(ok, msg)).select(*keep, src.alias("src"), dst.alias("dst"))
+        msg = _line_message("edge line without a second field: ", line)
+        return lines.where(require(has_second_field(line), msg)).select(*keep, src.alias("src"), dst.alias("dst"))
     if on_bad == "drop":
         return lines.where(ok).select(*keep, src.alias("src"), dst.alias("dst"))
     return lines.select(*keep, ok.alias("good"), F.when(ok, src).alias("src"),
@@ -90,10 +93,14 @@ def read_edges(spark: SparkSession, path: str, id_type: str = "long", on_bad: st
 
     ``id_type='long'`` parses integers; ``'string'`` keeps the untrimmed
     text.  ``infer=True`` reads them as CSV with inferred column types (an
-    extra pass over the data; prefer the explicit forms).
+    extra pass over the data; prefer the explicit forms); further fields
+    are ignored.
     """
     if infer:
-        return spark.read.csv(path, inferSchema=True).toDF("src", "dst")
+        table = spark.read.csv(path, inferSchema=True)
+        if not table.columns:  # files without any line have no columns
+            return spark.createDataFrame([], "src bigint, dst bigint")
+        return table.select(*[F.col(c).alias(n) for c, n in zip(table.columns, ("src", "dst"))])
     lines = read_lines(spark, path)
     if id_type == "long":
         return parse_int_edges(lines, on_bad)
