@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weft.llm import byte_bpe, chat, fingerprint, jaccard, packing, passages, quality, repeats, rules, toxicity
+from weft.llm import byte_bpe, chat, fingerprint, jaccard, packing, passages, quality, repeats, rules, toxicity, vectors, whitening
 from weft.tables import load
 
 
@@ -73,3 +73,13 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of at least 50 words that nearly repeat an earlier text's."""
     return passages.near_repeats(load(spark, folder, "documents"))
+
+
+def near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings linked by a cosine of at least 0.9."""
+    return vectors.near_groups(load(spark, folder, "embeddings"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 32 whitened components of every embedding."""
+    return whitening.whitened(load(spark, folder, "embeddings"))
