@@ -37,8 +37,8 @@ def test_string_edges(spark):
     assert dropped == [("1", "2"), ("1", "2"), ("", "2"), ("1", "02"), ("x", "2"), (" 1", " 2 "), ("1", "2\r")]
     with pytest.raises(Exception, match="without a second field"):
         parse_string_edges(lines_df(spark, lines), on_bad="fail").count()
-    ok = parse_string_edges(lines_df(spark, ["1,2", ",2", " a,b"]), on_bad="fail")
-    assert [tuple(r) for r in ok.collect()] == [("1", "2"), ("", "2"), (" a", "b")]
+    ok = parse_string_edges(lines_df(spark, ["1,2", ",2", " a,b", "1,02,3", "1,,3"]), on_bad="fail")
+    assert [tuple(r) for r in ok.collect()] == [("1", "2"), ("", "2"), (" a", "b"), ("1", "02"), ("1", "")]
 
 
 def test_file_readers_keep_carriage_returns(spark, out_dir):
