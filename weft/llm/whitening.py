@@ -92,7 +92,8 @@ def whitened(embeddings: DataFrame, components: int = 32, vector: str = "embeddi
         block = spark.sparkContext.parallelize([((0, 0), DenseMatrix(d, k, scaled.ravel(order="F")))], 1)
         projected = _product(matrix, BlockMatrix(block, d, k), 1)
         error = float(np.abs(_scatter(projected, parts) / n - np.eye(k)).max())
-        found = callMLlibFunc("getIndexedRows", projected.toIndexedRowMatrix()._java_matrix_wrapper._java_model)
+        by_row = projected.toIndexedRowMatrix()  # held, since its Java side goes with it
+        found = callMLlibFunc("getIndexedRows", by_row._java_matrix_wrapper._java_model)
         found = found.select(F.col("index").alias("number"), vector_to_array("vector").alias("values"))
     else:
         error = 0.0
