@@ -33,14 +33,17 @@ def test_hourly_windows_and_late_rows(spark, out_dir):
     h = dt.timedelta(hours=1)
     _write_files(spark, src, [
         [(1, 9, T0 + 10 * M, T0 + 12 * M, "web"), (2, 9, T0 + 20 * M, T0 + 30 * M, "web")],
-        [(3, 9, T0 + 30 * M, T0 + 2 * h, "web"), (4, 9, T0 + 40 * M, T0 + 2 * h + M, "web")],
+        [(3, 9, T0 + 30 * M, T0 + 2 * h, "web"), (4, 9, T0 + 40 * M, T0 + 2 * h + M, "web"),
+         (7, 9, T0 + 900 * h, T0 + 2 * h, "api")],  # dated in the future, closes nothing
+        [(8, 7, T0 + 2 * h, T0 + 2 * h + 5 * M, "web")],
         [(5, 8, T0 + 3 * h, T0 + 3 * h, "web"), (6, None, T0 + 3 * h, T0 + 3 * h, "web")],
-        [(-1, -1, T0 + 50 * h, T0 + 80 * h, None)],
-        [(-1, -1, T0 + 51 * h, T0 + 81 * h, None)],
+        [(-1, -1, T0 + 50 * h, T0 + 980 * h, None)],
+        [(-1, -1, T0 + 51 * h, T0 + 981 * h, None)],
     ], FOLLOW)
-    out = jobs.stream_hourly_new_followers(spark, src, out_dir + "/sink", out_dir + "/late", out_dir + "/ck")
+    out = jobs.stream_hourly_new_followers(spark, src, out_dir + "/sink", out_dir + "/late", out_dir + "/ck",
+                                           files_per_trigger=1)
     got = sorted(tuple(r) for r in out.collect())
-    assert got == [(8, T0 + 3 * h, 1), (9, T0, 3)]
+    assert got == [(7, T0 + 2 * h, 1), (8, T0 + 3 * h, 1), (9, T0, 3), (9, T0 + 900 * h, 1)]
     late = sorted(r.src for r in spark.read.parquet(out_dir + "/late").collect())
     assert late == [-1, -1, 4]
 

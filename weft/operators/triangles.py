@@ -98,14 +98,14 @@ class Prepared:
 
 
 def _with_common(prep: Prepared, strategy: str, max_rows: int) -> DataFrame:
-    """Oriented edges with the common out-neighbours of their ends: ``u, v,
-    common``.  Only ids travel, at most ``sqrt(2m)`` in a list."""
-    edges = prep.oriented.select("u", "v")
+    """Oriented edges with the common out-neighbours of their ends: ``u, v, f,
+    b, common``.  Only ids travel in the lists, at most ``sqrt(2m)`` in one."""
+    edges = prep.oriented
     out = _side(_out_neighbors(edges), edges, strategy, max_rows)
     of_u = out.select("u", F.col("out").alias("out_u"))
     of_v = out.select(F.col("u").alias("v"), F.col("out").alias("out_v"))
     return (edges.join(of_v, "v").join(of_u, "u")
-            .select("u", "v", F.array_intersect("out_u", "out_v").alias("common")))
+            .select("u", "v", "f", "b", F.array_intersect("out_u", "out_v").alias("common")))
 
 
 def triangle_count(edges: DataFrame, strategy: str = "auto",
@@ -123,14 +123,23 @@ def triangle_count(edges: DataFrame, strategy: str = "auto",
 
 def triangles(edges: DataFrame, strategy: str = "auto",
               max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS, prep: Prepared | None = None) -> DataFrame:
-    """Every triangle once as ``u, v, w`` with the directed multiplicities of
-    its edges: ``uv``/``vu``, ``uw``/``wu``, ``vw``/``wv`` (rows in that
-    direction)."""
+    """Every undirected triangle once: ``u, v, w``."""
     _check(strategy)
-    prep = prep or Prepared(edges)
+    found = _with_common(prep or Prepared(edges), strategy, max_broadcast_rows)
+    return found.select("u", "v", F.explode("common").alias("w"))
+
+
+def directed_triangles(edges: DataFrame, strategy: str = "auto",
+                       max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Every undirected triangle once as ``u, v, w`` with the directed
+    multiplicities of its edges: ``uv``/``vu``, ``uw``/``wu``, ``vw``/``wv`` (rows in
+    that direction).  The edge a triangle was found at brings its own; the
+    other two are joined."""
+    _check(strategy)
+    prep = Prepared(edges)
     found = (_with_common(prep, strategy, max_broadcast_rows)
-             .select("u", "v", F.explode("common").alias("w")))
-    for p, q in (("u", "v"), ("u", "w"), ("v", "w")):
+             .select("u", "v", F.col("f").alias("uv"), F.col("b").alias("vu"), F.explode("common").alias("w")))
+    for p, q in (("u", "w"), ("v", "w")):
         edge = prep.oriented.select(F.col("u").alias(p), F.col("v").alias(q),
                                     F.col("f").alias(p + q), F.col("b").alias(q + p))
         found = found.join(edge, [p, q])
@@ -236,7 +245,7 @@ def ordered_triangle_triples(edges: DataFrame, strategy: str = "auto") -> DataFr
 def transitive_triads(edges: DataFrame, strategy: str = "auto") -> DataFrame:
     """Distinct ``(a, b, c)`` with ``a -> b``, ``c -> b`` and ``a -> c`` among
     the distinct directed pairs, self-follows kept (ids may coincide)."""
-    t = triangles(edges, strategy)
+    t = directed_triangles(edges, strategy)
     structs = [F.when((_mult(a, b) > 0) & (_mult(c, b) > 0) & (_mult(a, c) > 0),
                       F.struct(F.col(a).alias("a"), F.col(b).alias("b"), F.col(c).alias("c")))
                for a, b, c in _permutations()]
@@ -262,7 +271,7 @@ def transitive_triads(edges: DataFrame, strategy: str = "auto") -> DataFrame:
 def transitive_triad_count(edges: DataFrame, strategy: str = "auto") -> DataFrame:
     """Matches of rows ``(a, b), (c, b), (c, a)`` with multiplicity: one row
     ``n``.  Each duplicate row is a separate match and ids may coincide."""
-    t = triangles(edges, strategy)
+    t = directed_triangles(edges, strategy)
     weight = sum((_mult(a, b) * _mult(c, b) * _mult(c, a) for a, b, c in _permutations()), F.lit(0))
     distinct_part = t.agg(F.coalesce(F.sum(weight), F.lit(0)).cast("bigint").alias("n"))
     dm = directed_multiplicity(edges)

@@ -15,9 +15,13 @@ from the last committed batch.  Sinks are chosen for exactly-once results:
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from weft.functions.tokens import whitespace_tokens
 from weft.sinks.batches import append_batches, keyed_table, read_batches, upsert_batches
@@ -115,38 +119,55 @@ def stream_dedup_follows(spark: SparkSession, source: str, sink: str, checkpoint
 
 # ---------------------------------------------------------------- windows
 
-HOUR = "1 hour"
 # Rows whose ingestion is more than this after their window's end are late.
 ALLOWED_LATENESS_HOURS = 1
 
 
-def stream_hourly_new_followers(spark: SparkSession, source: str, sink: str, late_sink: str,
-                                checkpoint: str, files_per_trigger: int | None = None) -> DataFrame:
+HOUR_US = 3_600_000_000
+WINDOW_COUNTS = "id bigint, start_us bigint, follows bigint"
+
+
+def _count_until_closed(key: tuple, rows: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Add up a window's rows; return the count once the window has closed."""
+    if state.hasTimedOut:
+        (follows,) = state.get
+        state.remove()
+        yield pd.DataFrame([(*key, follows)], columns=["id", "start_us", "follows"])
+        return
+    before = state.get[0] if state.exists else 0
+    state.update((int(before) + sum(len(r) for r in rows),))
+    state.setTimeoutTimestamp((int(key[1]) + (1 + ALLOWED_LATENESS_HOURS) * HOUR_US) // 1000 + 1)
+
+
+def stream_hourly_new_followers(spark: SparkSession, source: str, sink: str, late_sink: str, checkpoint: str,
+                                files_per_trigger: int | None = None, disorder: str = "10 minutes") -> DataFrame:
     """New follow records per followed account per UTC hour of
     ``created_at``: ``id, window_start, follows``.
 
     A row is accepted when ``ingested_at`` is at most one hour after its
-    window's end; other rows go to ``late_sink``.  The watermark on
-    ``created_at`` trails by two hours, so (with input arriving in ingestion
-    order) it never passes a window that could still accept a row, and each
-    window is appended once, when it can no longer change.
+    window's end; other rows go to ``late_sink``.  A window is appended once,
+    when ingestion has passed that hour.  Its progress is the watermark on
+    ``ingested_at``, so records dated in the future close nothing.  Input may
+    arrive up to ``disorder`` out of the order of ``ingested_at``.
+
+    Open windows are counted in keyed state with a timeout, since a streaming
+    aggregation could only close them by the time that it groups by.
     """
-    follows = read_stream(spark, source, FOLLOW_SCHEMA, files_per_trigger).withWatermark(
-        "created_at", f"{ALLOWED_LATENESS_HOURS + 1} hours")
+    follows = read_stream(spark, source, FOLLOW_SCHEMA, files_per_trigger).withWatermark("ingested_at", disorder)
     usable = follows.where(F.col("dst").isNotNull() & F.col("created_at").isNotNull())
-    hour = F.lit(3_600_000_000)
-    window_start = F.timestamp_micros(F.floor(F.unix_micros("created_at") / hour) * hour)
-    deadline = window_start + F.expr(f"INTERVAL {1 + ALLOWED_LATENESS_HOURS} HOURS")
-    on_time = usable.where(F.col("ingested_at") <= deadline)
-    counts = (on_time.groupBy(F.col("dst").alias("id"), F.window("created_at", HOUR).alias("w"))
-              .agg(F.count(F.lit(1)).alias("follows"))
-              .select("id", F.col("w.start").alias("window_start"), "follows"))
+    start = F.floor(F.unix_micros("created_at") / F.lit(HOUR_US)) * HOUR_US
+    on_time = F.unix_micros("ingested_at") <= start + (1 + ALLOWED_LATENESS_HOURS) * HOUR_US
+    counts = (usable.where(on_time).select(F.col("dst").alias("id"), start.alias("start_us"), "ingested_at")
+              .groupBy("id", "start_us")
+              .applyInPandasWithState(_count_until_closed, WINDOW_COUNTS, "follows bigint", "append",
+                                      GroupStateTimeout.EventTimeTimeout)
+              .select("id", F.timestamp_micros("start_us").alias("window_start"), "follows"))
     _run(counts.writeStream.format("parquet").option("path", sink).outputMode("append"),
          checkpoint + "/windows")
-    late = usable.where(F.col("ingested_at") > deadline).select("src", "dst", "created_at", "ingested_at")
+    late = usable.where(~on_time).select("src", "dst", "created_at", "ingested_at")
     _run(late.writeStream.format("parquet").option("path", late_sink).outputMode("append"),
          checkpoint + "/late")
-    return spark.read.parquet(sink)
+    return spark.read.schema("id bigint, window_start timestamp, follows bigint").parquet(sink)
 
 
 # ---------------------------------------------------------------- parsing
