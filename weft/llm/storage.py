@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import gc
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from weft.session import checkpoint_dir
 
@@ -17,3 +18,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def let_go(spark: SparkSession) -> None:
+    """Free the disk of shuffles that no table in use refers to.  Spark deletes
+    them once its driver has collected the plans they belong to, which may
+    otherwise be long after a round of large shuffles."""
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
