@@ -3,8 +3,11 @@
 import datetime as dt
 import math
 import os
+import random
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from weft.operators import degrees, text
 from weft.operators.index import inverted_index, look_up, read_index, write_index
 from weft.operators.order import numbered
@@ -73,3 +76,30 @@ def test_follow_line_degrees(spark):
     lines = ["100,7", "0100,7,8", "100,", "100", "100,x", "200,", "x,100", "99999999999999999900,1", "101,1"]
     got = degrees.follow_line_degrees(spark.createDataFrame([(x,) for x in lines], "line string"))
     assert sorted(map(tuple, got.collect())) == [(100, 5, 3), (200, 1, 0)]
+
+
+def test_busiest_day_of_made_up_follows(spark):
+    rng = random.Random(4)
+    start = dt.datetime(2026, 5, 1, tzinfo=dt.timezone.utc)
+    rows = [(s, 1, start + dt.timedelta(hours=h)) for s, h in ((2, 9), (3, 32), (4, 33), (4, 50))]
+    rows += [(s, rng.choice((7, 8)), start + dt.timedelta(minutes=30 * rng.randrange(300))) for s in range(10, 400)]
+    rows += [(7, 7, start), (8, None, start), (9, 8, None)]
+    found = degrees.follower_spikes(spark.createDataFrame(rows, "src bigint, dst bigint, created_at timestamp"))
+    got = {r.id: (r.start, r.gained, r.followers) for r in found.select("id", F.unix_seconds("start").alias("start"), "gained", "followers").collect()}
+    for account in (1, 7, 8):
+        first = {}
+        for s, d, t in rows:
+            if d == account and s != d and t is not None:
+                first[s] = min(t, first.get(s, t))
+        times = sorted(first.values())
+        gained = {t: sum(t <= x < t + dt.timedelta(hours=24) for x in times) for t in times}
+        best = max(gained, key=lambda t: (gained[t], -t.timestamp()))
+        assert got.pop(account) == (int(best.timestamp()), gained[best], len(times))
+    assert not got
+
+
+def test_next_words(spark):
+    lines = [("a b  a b",), ("a c",), ("",), (None,), ("x",), ("z z z",), *[(f"q {w}",) for w in "gfedcba"]]
+    got = sorted(map(tuple, text.next_words(spark.createDataFrame(lines, "line string")).collect()))
+    assert got == [("a", 1, "b", 2), ("a", 2, "c", 1), ("b", 1, "a", 1),
+                   *[("q", i + 1, w, 1) for i, w in enumerate("abcde")], ("z", 1, "z", 2)]

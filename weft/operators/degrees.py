@@ -105,6 +105,33 @@ def follower_history(edges: DataFrame) -> DataFrame:
     return monthly.select("id", "month", "gained", F.sum("gained").over(so_far).alias("total"))
 
 
+def follower_spikes(edges: DataFrame, span_hours: int = 24) -> DataFrame:
+    """``id, start, gained, followers``: the ``span_hours`` in which each account
+    gained most followers, counted from a gain; the earliest ones of equals.
+
+    A span is what is left of its first hour, whole hours, and the beginning
+    of one more.  Gains are compared one by one only within an hour and the one
+    that ends their spans, and the whole hours are counts, so the work of an
+    account with millions of followers is spread over its hours.
+    """
+    hour = 3_600_000_000
+    at = F.unix_micros("gained_at")
+    gains = follower_gains(edges).select("id", at.alias("at"), F.floor(at / F.lit(hour)).alias("hour"))
+    # Each gain is a start in its own hour, and an end in the hour whose spans end beside it.
+    events = gains.select("id", F.inline(F.array(
+        F.struct("hour", "at", F.lit(1).alias("starts")),
+        F.struct((F.col("hour") - span_hours).alias("hour"), (F.col("at") - span_hours * hour).alias("at"), F.lit(0).alias("starts")))))
+    before = Window.partitionBy("id", "hour").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
+    change = F.coalesce(F.sum(1 - 2 * F.col("starts")).over(before), F.lit(0))
+    best = F.max(F.when(F.col("starts") == 1, F.struct("change", (-F.col("at")).alias("at"))))
+    hours = (events.withColumn("change", change).groupBy("id", "hour")
+             .agg(F.sum("starts").alias("n"), best.alias("best")))
+    whole = F.sum("n").over(Window.partitionBy("id").orderBy("hour").rangeBetween(0, span_hours - 1))
+    spans = hours.withColumn("gained", whole + F.col("best.change"))
+    top = spans.groupBy("id").agg(F.max(F.struct("gained", "best.at")).alias("top"), F.sum("n").alias("followers"))
+    return top.select("id", F.timestamp_micros(-F.col("top.at")).alias("start"), F.col("top.gained").alias("gained"), "followers")
+
+
 def follow_line_degrees(lines: DataFrame, modulus: int = 100) -> DataFrame:
     """``id, degree, targets`` from raw follow lines: lines of each follower id
     divisible by ``modulus``, and those of them that name a target.

@@ -43,6 +43,21 @@ def top_words(lines: DataFrame, k: int = 100, col: str = "line") -> DataFrame:
                  ["word", "n"])
 
 
+def next_words(lines: DataFrame, k: int = 5, col: str = "line") -> DataFrame:
+    """The ``k`` words that most often follow each word in a line: ``word,
+    position, next, n``; ties by the next word in code-point order.
+
+    Pairs are counted before they are shuffled by word, and every task passes
+    on only its ``k`` best for a word, so frequent words stay few rows.
+    """
+    words = lines.select(whitespace_tokens(col).alias("words")).where(F.size("words") > 1)
+    before, after = F.slice("words", F.lit(1), F.size("words") - 1), F.slice("words", F.lit(2), F.size("words") - 1)
+    pairs = words.select(F.inline(F.arrays_zip(before.alias("word"), after.alias("next"))))
+    counts = pairs.groupBy("word", "next").agg(F.count(F.lit(1)).alias("n"))
+    place = F.row_number().over(Window.partitionBy("word").orderBy(F.col("n").desc(), "next"))
+    return counts.withColumn("position", place).where(F.col("position") <= k).select("word", "position", "next", "n")
+
+
 def term_counts(docs: DataFrame, doc_id: str = "doc_id", col: str = "text") -> DataFrame:
     """How often each word occurs in each document: ``doc_id, word, n``.  Each
     text is counted where it lies, without a shuffle."""

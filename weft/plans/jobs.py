@@ -345,6 +345,11 @@ JOBS = {
     "follower-history": (searches.follower_history_job, 2),
     "document-keywords": (searches.document_keywords_job, 2),
     "inverted-index": (searches.inverted_index_job, 2),
+    "communities": (searches.communities_job, 2),
+    "core-numbers": (searches.core_numbers_job, 2),
+    "degrees-of-separation": (searches.degrees_of_separation_job, 2),
+    "follower-spikes": (searches.follower_spikes_job, 2),
+    "next-words": (searches.next_words_job, 2),
 }
 
 
