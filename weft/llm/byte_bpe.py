@@ -16,6 +16,7 @@ Only distinct parts and ids travel besides the texts themselves.
 from __future__ import annotations
 
 import base64
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -28,7 +29,9 @@ from pyspark.sql import functions as F
 from weft.llm.textops import slices
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BLOCK_BYTES = 24 << 20
+BLOCK_BYTES = 14 << 20
+# Runs of white space (as Unicode has it) that are too long for the split pattern's look-ahead.
+LONG_RUN = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{100000,}")
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -51,6 +54,32 @@ def cut(text: str) -> list[str]:
     return [p for p in out if p]
 
 
+class Encoder:
+    """Ids of texts by a table of ranks, as the split pattern has them.
+
+    The pattern takes a run of white space as one match, but for its last
+    character where something follows.  Long runs are encoded that way without
+    the pattern, which fails on a million blanks.
+    """
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self._split = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self._whole: tiktoken.Encoding | None = None
+        self._ranks = ranks
+
+    def __call__(self, text: str) -> list[int]:
+        if len(text) < 100_000:
+            return self._split.encode_ordinary(text)
+        if self._whole is None:
+            self._whole = tiktoken.Encoding("whole", pat_str=r"(?s:.+)", mergeable_ranks=self._ranks, special_tokens={})
+        ids, done = [], 0
+        for run in LONG_RUN.finditer(text):
+            end = run.end() - (run.end() < len(text))
+            ids += self._split.encode_ordinary(text[done:run.start()]) + self._whole.encode_ordinary(text[run.start():end])
+            done = end
+        return ids + self._split.encode_ordinary(text[done:])
+
+
 def _pack(items: list[bytes]) -> bytes:
     sizes = np.fromiter(map(len, items), np.uint32, len(items))
     return zlib.compress(len(items).to_bytes(4, "little") + sizes.tobytes() + b"".join(items), 1)
@@ -106,14 +135,14 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], block_bytes: int = BLOCK_BY
                          "parts": pa.array([_pack(heap) for _, heap in asked], pa.binary())})
 
     def encoded(table: pa.Table) -> pa.Table:
-        bpe = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=shared.value, special_tokens={})
+        ids_of = Encoder(shared.value)
         known: dict[bytes, bytes] = {}
         ids = []
         for packed in table["parts"]:
             parts = _unpack(packed.as_py())
             for part in parts:
                 if part not in known:
-                    known[part] = np.array(bpe.encode_ordinary(part.decode()), "<u4").tobytes()
+                    known[part] = np.array(ids_of(part.decode()), "<u4").tobytes()
             ids.append(_pack([known[part] for part in parts]))
         return pa.table({"block": table["block"], "parts": table["parts"], "ids": pa.array(ids, pa.binary())})
 

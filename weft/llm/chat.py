@@ -11,6 +11,13 @@ from weft.llm.storage import stored
 PART_TURNS = 64
 
 
+def escaped(text: Column | str) -> Column:
+    """``text`` without anything that reads as a marker: ``<|`` and ``|>`` get a
+    backslash between their characters, and one more where some are there, so
+    that taking one away restores the text."""
+    return F.regexp_replace(F.regexp_replace(text, r"<(\\*)\|", r"<\\$1|"), r"\|(\\*)>", r"|\\$1>")
+
+
 def _in_pieces(turns: DataFrame, size: int) -> DataFrame:
     """``turns`` with ``piece``, which cuts every part after each ``size`` turns."""
     def same_part(other: DataFrame) -> Column:
@@ -38,6 +45,9 @@ def perspectives(turns: DataFrame, context_roles: tuple[str, ...] = ("system",),
     rendering is made for those.  ``mask`` lists the ``start, end`` characters
     of ``text`` to train on: what the speaker says, with its end marker.
 
+    Markers inside a text or a name are escaped (:func:`escaped`), so no turn can
+    pass for two.
+
     A rendering comes in parts of ``part_turns`` turn numbers (``part`` 0, 1,
     ...), which joined in order are the whole, so that a conversation of any
     length is spread over tasks.  Where turns share numbers, a part can have
@@ -59,10 +69,10 @@ def perspectives(turns: DataFrame, context_roles: tuple[str, ...] = ("system",),
     def header(t: Column) -> Column:
         return (F.when(t["role"] == F.col("speaker"), "<|assistant|>\n")
                 .when(t["role"].isin(*context_roles), F.concat(F.lit("<|"), t["role"], F.lit("|>\n")))
-                .otherwise(F.concat(F.lit("<|user name="), t["role"], F.lit("|>\n"))))
+                .otherwise(F.concat(F.lit("<|user name="), escaped(t["role"]), F.lit("|>\n"))))
 
     def body(t: Column) -> Column:
-        return F.concat(t["text"], F.lit("<|end|>\n"))
+        return F.concat(escaped(t["text"]), F.lit("<|end|>\n"))
 
     seen = parts.join(speakers, F.col("conv_id").eqNullSafe(F.col("conv")))
     cut = seen.select("conv_id", "speaker", "part", "piece", F.transform("turns", lambda t: F.struct(

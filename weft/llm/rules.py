@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weft.llm.storage import stored
+from weft.operators.common import maybe_broadcast
 
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
@@ -23,6 +24,11 @@ WINDOW = 5
 PRIOR_TEXTS = 300  # the wider group counts as much as so many peers
 CORE_SHARE = 0.5
 STEPS = 3
+# The half of normal data that lies closest together spreads less than all of
+# it; its covariance times this, 0.5 / P(chi-squared with 7 degrees <= median of
+# that with 5), is that of the whole.
+CORE_SPREAD = 1.912
+SMALL_ROWS = 50_000  # rows of a table of groups that every task may hold
 CUT = 20.5  # the 0.999 quantile of chi-squared with five degrees of freedom
 BLANKS = " \t\n\x0b\f\r"
 
@@ -109,10 +115,17 @@ def _inverse(matrix: Column, size: int) -> Column:
     return state
 
 
+def _held(groups: DataFrame) -> DataFrame:
+    """A stored table of groups, sent to every task if it is small, so that the
+    texts of a large group stay where they are."""
+    return maybe_broadcast(groups, True, SMALL_ROWS)
+
+
 def _estimate(rows: DataFrame, *keys: str) -> DataFrame:
-    """Mean, covariance, its inverse and determinant of each group's rows."""
+    """Mean, covariance, its inverse and determinant of each group, from the rows
+    of its core."""
     n = len(FEATURES)
-    pairs = [F.avg(F.col(a) * F.col(b)) - F.avg(a) * F.avg(b) + (F.lit(FLOORS[a] ** 2) if a == b else 0.0)
+    pairs = [CORE_SPREAD * (F.avg(F.col(a) * F.col(b)) - F.avg(a) * F.avg(b)) + (F.lit(FLOORS[a] ** 2) if a == b else 0.0)
              for a in FEATURES for b in FEATURES]
     means = rows.groupBy(*keys).agg(F.array(*[F.avg(f) for f in FEATURES]).alias("mean"), F.array(*pairs).alias("cov"))
     return means.select(*keys, "mean", "cov", _inverse(F.col("cov"), n).alias("inv")).select(
@@ -177,13 +190,14 @@ def verdicts(docs: DataFrame, cut: float = CUT) -> DataFrame:
     rows = rows.withColumn("peers", F.explode(F.array(group, lang, everything)))
 
     centre = rows.groupBy("peers").agg(*[F.array(F.percentile_approx(f, 0.5, 1000), F.avg(f)).alias("c_" + f) for f in FEATURES])
-    started = rows.join(centre, "peers").withColumn("start", F.explode(F.array(F.lit(0), F.lit(1)))).withColumn(
+    started = rows.join(_held(stored(centre, "centres")), "peers").withColumn("start", F.explode(F.array(F.lit(0), F.lit(1)))).withColumn(
         "d", sum(((F.col(f) - F.get("c_" + f, F.col("start"))) / FLOORS[f]) ** 2 for f in FEATURES))
     groups = None
     for _ in range(STEPS):
         if groups is not None:
-            started = rows.join(groups, "peers").withColumn("d", _distance())
+            started = rows.join(_held(groups), "peers").withColumn("d", _distance())
         limit = started.groupBy("peers", "start").agg(F.percentile_approx("d", CORE_SHARE, 1000).alias("limit"))
+        limit = _held(stored(limit, "limits"))
         core = started.select("peers", "start", "d", *FEATURES).join(limit, ["peers", "start"]).where("d <= limit")
         groups = stored(_estimate(core, "peers", "start"), "cores")
     best = groups.groupBy("peers").agg(F.min_by(F.struct("mean", "cov"), F.struct("det", "start")).alias("b"))
@@ -196,7 +210,7 @@ def verdicts(docs: DataFrame, cut: float = CUT) -> DataFrame:
             .select("lang_", "source_", "b.mean", _inverse(F.col("b.cov"), len(FEATURES))["m"].alias("inverse")))
     best = stored(best, "blended")
     judged = (stats.select("*", F.coalesce("lang", F.lit("\0")).alias("lang_"), F.coalesce("source", F.lit("\0")).alias("source_"),
-                           *_features()).join(best, ["lang_", "source_"], "left"))
+                           *_features()).join(_held(best), ["lang_", "source_"], "left"))
     distance = _distance() * F.col("n_words") / (F.col("n_words") + 50)
     return judged.withColumn("distance", F.when(~F.col("base_failed"), distance)).select(
         *[c for c in stats.columns], "distance",
