@@ -36,6 +36,7 @@ from weft.llm.textops import mix, prefix_hash, slices, span_hash, text_bytes, wi
 LENGTH = 100
 GRAM = 37
 BLOCK_BYTES = 12 << 20
+HASHED_BYTES = 1 << 18  # of text at once; every byte takes over 100 bytes of memory while it is hashed
 _SUFFIX = "name bigint, stretch bigint, doc bigint, place bigint, n int, again boolean"
 _SPAN = "name bigint, doc bigint, place bigint, n int, whole boolean"
 _STRINGS = "name bigint, doc bigint, place bigint, hashes binary"
@@ -70,12 +71,15 @@ def _suffixes(name: np.ndarray, stretch: np.ndarray, doc: np.ndarray, place: np.
 def sampled_suffixes(docs: DataFrame) -> DataFrame:
     """Step 1 for ``doc, tag, text``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in slices(batches):
-            data, bounds = text_bytes(b["text"])
-            name, stretch, first, last = _names(prefix_hash(data), bounds)
-            row = np.searchsorted(bounds, first, "right") - 1
-            tag = b["tag"].to_numpy()[row]
-            yield _suffixes(name, stretch, b["doc"].to_numpy()[row], (tag << _OFFSET) | (first - bounds[row]), last - first + 1)
+        for whole in slices(batches):
+            found = []
+            for b in slices(iter([whole]), limit=HASHED_BYTES):
+                data, bounds = text_bytes(b["text"])
+                name, stretch, first, last = _names(prefix_hash(data), bounds)
+                row = np.searchsorted(bounds, first, "right") - 1
+                tag = b["tag"].to_numpy()[row]
+                found.append((name, stretch, b["doc"].to_numpy()[row], (tag << _OFFSET) | (first - bounds[row]), last - first + 1))
+            yield _suffixes(*(np.concatenate(c) for c in zip(*found, strict=True)))
     return docs.select("doc", "tag", "text").mapInArrow(run, _SUFFIX)
 
 
