@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from weft.llm.labels import SAMPLE_ROWS, held_out, learning_rows
 from weft.llm.textops import LOWER_CODE, prefix_hash, slices, span_hash, text_bytes, words
 
-LEXICON = 4000
 STEM = 5
 SURE = 7.0  # standard deviations above the share that chance would give
 STRETCH = 512
@@ -146,8 +145,7 @@ def fit(names: np.ndarray, bounds: np.ndarray, y: np.ndarray, steps: int = 40) -
     all_ = np.bincount(once // n_docs, minlength=len(seen))
     share = (y.sum() + 1) / (len(y) + 2)
     score = np.where(toxic * 2 > all_, (toxic - all_ * share) / np.sqrt(all_ * share * (1 - share)), 0)
-    best = np.argsort(-score, kind="stable")[:LEXICON]
-    lexicon = np.sort(seen[best[score[best] > SURE]])
+    lexicon = seen[score > SURE]
     n = len(lexicon) + 1
     model = ToxicChain(lexicon, *(np.zeros(n) for _ in range(3)), np.zeros((2, 2)), np.zeros(3))
     word = model.index(names)
