@@ -48,6 +48,21 @@ def test_hourly_windows_and_late_rows(spark, out_dir):
     assert late == [-1, -1, 4]
 
 
+def test_windows_are_counted_by_spark_and_closed_by_any_row(spark, out_dir, monkeypatch):
+    # made-up follow records; the rows that close the first windows have no target or no time
+    from pyspark.sql.group import GroupedData
+
+    def by_python(*_):
+        raise AssertionError("a call of Python for every window takes hours on large tables")
+    monkeypatch.setattr(GroupedData, "applyInPandasWithState", by_python)
+    h = dt.timedelta(hours=1)
+    for name, closing in (("target", (1, None, T0 + 9 * h, T0 + 9 * h, "web")), ("time", (1, 2, None, T0 + 9 * h, "web"))):
+        src, out = f"{out_dir}/{name}", f"{out_dir}/{name}-"
+        _write_files(spark, src, [[(1, 5, T0, T0, "web"), (2, 5, T0 + M, T0 + 2 * h, "web"), (3, 6, T0, T0, "web")], [closing]], FOLLOW)
+        got = jobs.stream_hourly_new_followers(spark, src, out + "sink", out + "late", out + "ck", files_per_trigger=1)
+        assert sorted(tuple(r) for r in got.collect()) == [(5, T0, 2), (6, T0, 1)]
+
+
 def test_counts_and_parse(spark, out_dir):
     # made-up text and raw edge lines
     lines = "line_id bigint, file string, line_no int, line string"
