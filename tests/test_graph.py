@@ -109,3 +109,13 @@ def test_salted_join_splits_keys_that_are_hot_on_the_right(spark):
     right = spark.range(5000).selectExpr("1L AS k", "id AS b").union(spark.createDataFrame([(2, -1)], "k bigint, b bigint"))
     joined = salted_join(left, right, "k", 1000)
     assert sorted(tuple(r) for r in joined.collect()) == sorted(tuple(r) for r in left.join(right, "k").collect())
+
+
+def test_adjacency_entries_count_a_pair_once_for_both(spark):
+    edges = edges_df(spark, [(1, 2), (1, 2), (2, 1), (3, 3), (4, None), (None, 5)])
+    entries = g.adjacency_entries(edges)
+    assert sorted(map(tuple, entries.collect()), key=str) == sorted(
+        [(1, 2, 3), (2, 1, 3), (3, 3, 2), (5, None, 1), (None, 5, 1)], key=str)
+    # Both directions come out of the counted pairs, so only half as many groups are held.
+    plan = entries._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate" in plan[:plan.index("Aggregate")]

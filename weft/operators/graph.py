@@ -3,7 +3,7 @@ undirected views, adjacency and two-hop patterns."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weft.operators.common import DEFAULT_SLICE_ROWS, materialize, maybe_broadcast, salted_join
@@ -55,9 +55,21 @@ def adjacency_sets(edges: DataFrame) -> DataFrame:
 def adjacency_entries(edges: DataFrame) -> DataFrame:
     """``id, neighbor, count``: every account's undirected neighbours as rows, with
     their number of follow records in either direction, for accounts whose
-    neighbour list would not fit one row.  A self-follow counts twice."""
-    return (symmetrize_edges(edges).groupBy(F.col("src").alias("id"), F.col("dst").alias("neighbor"))
-            .agg(F.count(F.lit(1)).alias("count")))
+    neighbour list would not fit one row.  A self-follow counts twice.
+
+    Two accounts are counted together before both directions are written, which
+    halves the groups that a task holds.
+    """
+    turned = F.col("src") > F.col("dst")
+    pairs = (non_null(edges).groupBy(F.when(turned, F.col("dst")).otherwise(F.col("src")).alias("a"),
+                                     F.when(turned, F.col("src")).otherwise(F.col("dst")).alias("b"))
+             .agg(F.count(F.lit(1)).alias("n")))
+
+    def entry(of: str, to: str, n: Column) -> Column:
+        return F.struct(F.col(of).alias("id"), F.col(to).alias("neighbor"), n.alias("count"))
+    n = F.col("n")
+    return pairs.select(F.inline(F.when(F.col("a").eqNullSafe(F.col("b")), F.array(entry("a", "b", 2 * n)))
+                                 .otherwise(F.array(entry("a", "b", n), entry("b", "a", n)))))
 
 
 def common_target_wedge_count(edges: DataFrame) -> DataFrame:
