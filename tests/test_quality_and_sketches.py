@@ -1,4 +1,5 @@
 import datetime as dt
+from collections import Counter
 
 import pytest
 from frames import edges_df
@@ -88,6 +89,23 @@ def test_who_to_follow_and_similar(spark):
     assert sim == {(100, 200): 1.0, (100, 300): pytest.approx(7 / 13), (200, 300): pytest.approx(7 / 13)}
 
 
+def test_suggestions_are_counted_in_tasks_of_bounded_size(spark):
+    # Account 0 lies on 40 * 30 paths; the others follow each other here and there.
+    follows = [*((i, 0) for i in range(1, 41)), *((0, i) for i in range(31, 61)), *((i, i * 7 % 60 + 1) for i in range(1, 61))]
+    onward = {}
+    for a, b in follows:
+        if a != b:
+            onward.setdefault(a, set()).add(b)
+    want = {}
+    for a, middle in onward.items():
+        score = Counter(b for m in middle for b in onward.get(m, ()) if b != a and b not in middle)
+        for position, (b, n) in enumerate(sorted(score.items(), key=lambda x: (-x[1], x[0]))[:10], 1):
+            want[a, position] = (b, n)
+    got = recommend.who_to_follow(edges_df(spark, follows), slice_rows=8, task_paths=100)
+    assert {(r.a, r.position): (r.b, r.score) for r in got.collect()} == want
+    assert got.rdd.getNumPartitions() >= 12
+
+
 def test_upsert_takes_closed_days_and_resumes_after_each(spark, out_dir, monkeypatch):
     # made-up follow records; the second day is still open during the first run
     d = dt.timedelta(days=1)

@@ -62,7 +62,7 @@ def _hot_keys(df: DataFrame, key: str, slice_rows: int, name: str) -> DataFrame:
 
 
 def salted_join(left: DataFrame, right: DataFrame, key: str,
-                slice_rows: int = DEFAULT_SLICE_ROWS) -> DataFrame:
+                slice_rows: int = DEFAULT_SLICE_ROWS, tasks: int | None = None) -> DataFrame:
     """Inner join on ``key`` that splits hot keys across tasks.
 
     The rows of a key are cut into slices of about ``slice_rows`` on each side,
@@ -72,6 +72,8 @@ def salted_join(left: DataFrame, right: DataFrame, key: str,
     whichever side the key is hot on.  A slice is copied once for each slice of
     the other side.  The hot-key table has at most ``rows / slice_rows`` rows
     for each side; adaptive execution broadcasts it from its measured size.
+    The groups are dealt to ``tasks`` tasks, by default to as many as the size
+    of the two sides asks for; set it where they yield far more rows than that.
     """
     hot = (_hot_keys(left, key, slice_rows, "_ln")
            .join(_hot_keys(right, key, slice_rows, "_rn"), key, "full"))
@@ -79,10 +81,11 @@ def salted_join(left: DataFrame, right: DataFrame, key: str,
     def sliced(df: DataFrame, own: str, own_slices: str, other: str, other_slices: str) -> DataFrame:
         row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
         n_own, n_other = (F.coalesce(c, F.lit(1)) for c in (own_slices, other_slices))
-        return (df.join(hot, key, "left")
-                .withColumn(own, F.pmod(row_hash, n_own).cast("int"))
-                .withColumn(other, F.explode(F.sequence(F.lit(0), n_other - 1)))
-                .drop("_ln", "_rn"))
+        cut = (df.join(hot, key, "left")
+               .withColumn(own, F.pmod(row_hash, n_own).cast("int"))
+               .withColumn(other, F.explode(F.sequence(F.lit(0), n_other - 1)))
+               .drop("_ln", "_rn"))
+        return cut.repartition(tasks, key, "_l", "_r") if tasks else cut
 
     return (sliced(left, "_l", "_ln", "_r", "_rn")
             .join(sliced(right, "_r", "_rn", "_l", "_ln"), [key, "_l", "_r"]).drop("_l", "_r"))

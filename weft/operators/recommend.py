@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from weft.operators.common import DEFAULT_SLICE_ROWS, materialize, salted_join
 
+# Paths over a middle account that one task lists and counts, on average, and
+# the follows of that account on either side that stay together.
+TASK_PATHS, PATH_SLICE_ROWS = 2_000_000, 1_000
+
 
 def follow_set(edges: DataFrame) -> DataFrame:
     """Distinct ``(src, dst)`` follows with a target, self-follows removed."""
@@ -14,25 +18,30 @@ def follow_set(edges: DataFrame) -> DataFrame:
             .select("src", "dst").distinct())
 
 
-def who_to_follow(edges: DataFrame, k: int = 10, slice_rows: int = DEFAULT_SLICE_ROWS) -> DataFrame:
+def who_to_follow(edges: DataFrame, k: int = 10, slice_rows: int = PATH_SLICE_ROWS,
+                  task_paths: int = TASK_PATHS) -> DataFrame:
     """Up to ``k`` suggestions per account: ``a, position, b, score``.
 
     ``score`` is the number of accounts ``m`` with ``a -> m -> b``; accounts
     already followed and ``a`` itself are excluded; ties go to the smaller
-    id.  The follow set is written once and read by every branch; the
-    two-hop join splits popular middle accounts into slices, and the
-    per-account cut is a window rank that Spark applies partially before
-    the shuffle.
+    id.  There are many more such paths than follows, so they are counted
+    first, and about ``task_paths`` of them go to each task; popular middle
+    accounts are split into slices.  The paths of an account then meet its
+    follows in one shuffle, after which they are counted and ranked in place.
     """
     s = materialize(follow_set(edges))
     first = s.select(F.col("src").alias("a"), F.col("dst").alias("m"))
     second = s.select(F.col("src").alias("m"), F.col("dst").alias("b"))
-    paths = salted_join(first, second, "m", slice_rows).where(F.col("a") != F.col("b"))
-    scores = paths.groupBy("a", "b").agg(F.count(F.lit(1)).alias("score"))
-    followed = s.select(F.col("src").alias("a"), F.col("dst").alias("b"))
-    fresh = scores.join(followed, ["a", "b"], "left_anti")
+    ends = s.select(F.inline(F.array(F.struct(F.col("dst").alias("m"), F.lit(1).alias("before"), F.lit(0).alias("after")),
+                                     F.struct(F.col("src").alias("m"), F.lit(0).alias("before"), F.lit(1).alias("after")))))
+    through = ends.groupBy("m").agg((F.sum("before").cast("double") * F.sum("after")).alias("paths"))
+    tasks = 1 + int((through.agg(F.sum("paths")).first()[0] or 0) // task_paths)
+    paths = salted_join(first, second, "m", slice_rows, tasks).where(F.col("a") != F.col("b"))
+    followed = s.select(F.col("src").alias("a"), F.col("dst").alias("b"), F.lit(True).alias("known"))
+    scores = (paths.select("a", "b", F.lit(False).alias("known")).unionByName(followed).repartition(tasks, "a")
+              .groupBy("a", "b").agg(F.count(F.lit(1)).alias("score"), F.max("known").alias("known")))
     w = Window.partitionBy("a").orderBy(F.col("score").desc(), F.col("b").asc())
-    return (fresh.withColumn("position", F.row_number().over(w)).where(F.col("position") <= k)
+    return (scores.where("NOT known").withColumn("position", F.row_number().over(w)).where(F.col("position") <= k)
             .select("a", F.col("position").cast("int").alias("position"), "b", "score"))
 
 
