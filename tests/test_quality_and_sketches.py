@@ -106,6 +106,16 @@ def test_suggestions_are_counted_in_tasks_of_bounded_size(spark):
     assert got.rdd.getNumPartitions() >= 12
 
 
+def test_accounts_that_can_share_few_followers_are_no_candidates(spark):
+    # 1 and 2 share follower 100, which comes sixth in both sets; 3 and 4 share eight of ten.
+    sets = {1: (*range(90, 95), 100, *range(120, 124)), 2: (*range(95, 101), *range(124, 128)), 3: range(200, 209), 4: range(201, 210)}
+    common = [(s, x) for x in (10, 11, 12) for s in range(120, 128)]
+    follows = edges_df(spark, [*((s, x) for x, of in sets.items() for s in of), *common])
+    found = recommend.similar_candidates(recommend.follower_sets(follows), 0.5).where("b < 10")
+    assert [(r.a, r.b) for r in found.collect()] == [(3, 4)]
+    assert [(r.a, r.b, r.similarity) for r in recommend.similar_accounts(follows).where("b < 10").collect()] == [(3, 4, 0.8)]
+
+
 def test_upsert_takes_closed_days_and_resumes_after_each(spark, out_dir, monkeypatch):
     # made-up follow records; the second day is still open during the first run
     d = dt.timedelta(days=1)

@@ -54,31 +54,46 @@ def follower_sets(edges: DataFrame, min_followers: int = 5) -> DataFrame:
     return f.join(big, "x")
 
 
-def similar_accounts(edges: DataFrame, min_followers: int = 5, threshold: float = 0.5,
-                     slice_rows: int = DEFAULT_SLICE_ROWS) -> DataFrame:
-    """All pairs ``a < b`` whose follower sets have Jaccard similarity at least
-    ``threshold``: ``a, b, similarity``.
+def similar_candidates(f: DataFrame, threshold: float, slice_rows: int = DEFAULT_SLICE_ROWS) -> DataFrame:
+    """Pairs ``a < b`` of the follower sets ``f (x, src, size)`` that can have
+    Jaccard similarity ``threshold``: ``a, b, size_a, size_b``.
 
-    Candidates come from prefix filtering (Chaudhuri, Ganti and Kaushik, 2006):
-    with each set ordered from its rarest follower to its commonest, two sets
+    With each set ordered from its rarest follower to its commonest, two sets
     of that similarity share a follower among the first
-    ``size - ceil(threshold * size) + 1`` of both.  So no pair is missed, and
-    followers of very many accounts seldom bring pairs together; those that do
-    are split across tasks.  Candidates are then checked exactly, after dropping
-    pairs whose set sizes alone rule out the threshold, by joining the smaller
-    follower set against the larger.
+    ``size - ceil(threshold * size) + 1`` of both (prefix filtering: Chaudhuri,
+    Ganti and Kaushik, 2006).  So no pair is missed, and followers of very many
+    accounts seldom bring pairs together; those that do are split across tasks.
+    Pairs are dropped whose set sizes rule out the threshold, alone or with the
+    places of the followers that they were found to share (Xiao, Wang, Lin and
+    Yu, 2008).
     """
-    f = materialize(follower_sets(edges, min_followers))
     follows = f.groupBy("src").agg(F.count(F.lit(1)).alias("follows"))
     place = F.row_number().over(Window.partitionBy("x").orderBy("follows", "src"))
     # The small allowance keeps rounding from shortening a prefix.
     prefix = F.col("size") - F.ceil(F.lit(threshold) * F.col("size") - F.lit(1e-6)) + 1
-    rare = f.join(follows, "src").withColumn("place", place).where(F.col("place") <= prefix)
-    cand = (salted_join(rare.select("src", F.col("x").alias("a"), F.col("size").alias("size_a")),
-                        rare.select("src", F.col("x").alias("b"), F.col("size").alias("size_b")), "src", slice_rows)
+    rare = materialize(f.join(follows, "src").withColumn("place", place).where(F.col("place") <= prefix)
+                       .select("src", "x", "size", "place"))
+    sides = [rare.select("src", F.col("x").alias(of), F.col("size").alias(f"size_{of}"), F.col("place").alias(f"place_{of}")) for of in "ab"]
+    # What two sets share after their last common rare follower fits in the rest of both.
+    rest = F.least(*[F.col(f"size_{of}") - F.max(f"place_{of}") for of in "ab"])
+    return (salted_join(*sides, "src", slice_rows)
             .where((F.col("a") < F.col("b"))
                    & (F.least("size_a", "size_b") >= F.lit(threshold) * F.greatest("size_a", "size_b")))
-            .select("a", "b", "size_a", "size_b").distinct())
+            .groupBy("a", "b", "size_a", "size_b").agg((F.count(F.lit(1)) + rest).alias("most"))
+            .where(F.col("most") * (1 + threshold) >= F.lit(threshold) * (F.col("size_a") + F.col("size_b")) - F.lit(1e-6))
+            .select("a", "b", "size_a", "size_b"))
+
+
+def similar_accounts(edges: DataFrame, min_followers: int = 5, threshold: float = 0.5,
+                     slice_rows: int = DEFAULT_SLICE_ROWS) -> DataFrame:
+    """All pairs ``a < b`` whose follower sets have Jaccard similarity at least
+    ``threshold``: ``a, b, similarity``.
+
+    The few pairs of :func:`similar_candidates` are checked exactly, by joining
+    the smaller follower set against the larger.
+    """
+    f = materialize(follower_sets(edges, min_followers))
+    cand = similar_candidates(f, threshold, slice_rows)
     # Expand each candidate by its smaller follower set and probe the other.
     small_is_a = F.col("size_a") <= F.col("size_b")
     probe = cand.select("a", "b", "size_a", "size_b",
