@@ -85,6 +85,12 @@ def test_byte_bpe_equals_the_library_and_decodes(docs, texts):
         assert bytes(r.bytes).decode() == text
 
 
+def test_byte_bpe_sends_each_part_once(docs):
+    # Parts go to the tasks that encode them; only ids come back.
+    plan = byte_bpe.encode(docs, {bytes([i]): i for i in range(256)})._jdf.queryExecution().optimizedPlan().toString()
+    assert len(set(re.findall(r"parts#\d+", plan))) == 1
+
+
 def test_packing_places_every_token_once(docs, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     with open(path, encoding="utf-8") as f:

@@ -7,10 +7,11 @@ by itself.  A part keeps its leading blank.  Encoding then has four steps:
 1. documents are dealt into blocks, and each block lists its distinct parts;
 2. the lists are shuffled by a hash of the part, so all blocks' copies of a
    part meet, and each is encoded once;
-3. the ids go back to the blocks that asked for them;
+3. the ids alone go back to the blocks, which list their parts again in the
+   same order;
 4. each block puts its documents' ids together in text order.
 
-Only distinct parts and ids travel besides the texts themselves.
+Only distinct parts and ids travel besides the texts themselves, each once.
 """
 
 from __future__ import annotations
@@ -120,19 +121,25 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], block_bytes: int = BLOCK_BY
     # Documents travel in compressed bundles, stored once for both of their readers.
     texts = docs.mapInArrow(bundled, "block int, docs binary").repartition(int(blocks), "block")
 
-    def wanted(table: pa.Table) -> pa.Table:
+    def listed(texts: pa.Table) -> dict[int, list[str]]:
+        """The distinct parts of a block, in order, by the task that encodes them."""
         distinct: set[str] = set()
-        for part in opened(table):
+        for part in opened(texts):
             for text in part["text"].to_pylist():
                 distinct.update(cut(text))
-        heaps: list[list[bytes]] = [[] for _ in range(blocks)]
-        for part in distinct:
-            raw = part.encode()
-            heaps[zlib.crc32(raw) % blocks].append(raw)
-        asked = [(k, sorted(heap)) for k, heap in enumerate(heaps) if heap]
-        return pa.table({"heap": pa.array([k for k, _ in asked], pa.int32()),
+        heaps: dict[int, list[str]] = {}
+        while distinct:
+            part = distinct.pop()
+            heaps.setdefault(zlib.crc32(part.encode()) % blocks, []).append(part)
+        for heap in heaps.values():
+            heap.sort()
+        return heaps
+
+    def wanted(table: pa.Table) -> pa.Table:
+        asked = listed(table)
+        return pa.table({"heap": pa.array(asked, pa.int32()),
                          "block": pa.array([table["block"][0].as_py()] * len(asked), pa.int32()),
-                         "parts": pa.array([_pack(heap) for _, heap in asked], pa.binary())})
+                         "parts": pa.array([_pack([p.encode() for p in heap]) for heap in asked.values()], pa.binary())})
 
     def encoded(table: pa.Table) -> pa.Table:
         ids_of = Encoder(shared.value)
@@ -144,19 +151,20 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], block_bytes: int = BLOCK_BY
                 if part not in known:
                     known[part] = np.array(ids_of(part.decode()), "<u4").tobytes()
             ids.append(_pack([known[part] for part in parts]))
-        return pa.table({"block": table["block"], "parts": table["parts"], "ids": pa.array(ids, pa.binary())})
+        return pa.table({"block": table["block"], "heap": table["heap"], "ids": pa.array(ids, pa.binary())})
 
     def assembled(texts: pa.Table, tables: pa.Table) -> pa.Table:
         known: dict[str, bytes] = {}
-        for parts, ids in zip(tables["parts"], tables["ids"], strict=True):
-            known.update(zip((p.decode() for p in _unpack(parts.as_py())), _unpack(ids.as_py()), strict=True))
+        asked = listed(texts)
+        for heap, ids in zip(tables["heap"].to_pylist(), tables["ids"], strict=True):
+            known.update(zip(asked.pop(heap), _unpack(ids.as_py()), strict=True))
         return pa.concat_tables([pa.table({"doc_id": part["doc_id"], "ids": pa.array(
             [b"".join([known[p] for p in cut(t)]) for t in part["text"].to_pylist()], pa.binary())}) for part in opened(texts)]
             or [pa.table({"doc_id": pa.array([], pa.int64()), "ids": pa.array([], pa.binary())})])
 
     table = (texts.groupBy("block").applyInArrow(wanted, "heap int, block int, parts binary")
              .repartition(int(blocks), "heap").groupBy("heap")
-             .applyInArrow(encoded, "block int, parts binary, ids binary"))
+             .applyInArrow(encoded, "block int, heap int, ids binary"))
     return texts.groupBy("block").cogroup(table.groupBy("block")).applyInArrow(assembled, "doc_id bigint, ids binary")
 
 
