@@ -51,6 +51,12 @@ def test_keywords(spark):
     assert sorted(got) == want
 
 
+def test_keywords_sort_each_text_once(spark):
+    docs = spark.createDataFrame([(1, "b a b"), (2, "c")], "doc_id bigint, text string")
+    plan = text.document_keywords(docs)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("sort_array(") == 1 and "array_sort(" not in plan
+
+
 def test_history_and_ranking(spark, out_dir):
     def day(month, d, hour=0):
         return dt.datetime(2026, month, d, hour)

@@ -61,7 +61,7 @@ def next_words(lines: DataFrame, k: int = 5, col: str = "line") -> DataFrame:
 def term_counts(docs: DataFrame, doc_id: str = "doc_id", col: str = "text") -> DataFrame:
     """How often each word occurs in each document: ``doc_id, word, n``.  Each
     text is counted where it lies, without a shuffle."""
-    ordered = docs.where(F.col(col).isNotNull()).select(doc_id, F.array_sort(whitespace_tokens(col)).alias("words"))
+    ordered = docs.where(F.col(col).isNotNull()).select(doc_id, F.sort_array(whitespace_tokens(col)).alias("words"))
     return ordered.select(doc_id, F.inline(run_lengths("words")))
 
 
@@ -74,16 +74,18 @@ def document_keywords(docs: DataFrame, k: int = 10, rel: float = 1e-9) -> DataFr
     word decides.  Texts that are null or hold no word give no row but count
     in ``N``.  Frequencies are combined before they are shuffled; joined back,
     a word of most documents is a hot key only on the side of the documents,
-    which adaptive execution splits.
+    which adaptive execution splits.  Only words whose group of equal scores
+    begins among the first ``k`` are put in order by the word.
     """
-    counts = term_counts(docs)
-    held_by = counts.groupBy("word").agg(F.count(F.lit(1)).alias("d"))
+    distinct = docs.select(F.explode(F.array_distinct(whitespace_tokens("text"))).alias("word"))
+    held_by = distinct.groupBy("word").agg(F.count(F.lit(1)).alias("d"))
     total = docs.agg(F.count(F.lit(1)).alias("total"))
-    scored = (counts.join(held_by, "word").crossJoin(F.broadcast(total))
+    scored = (term_counts(docs).join(held_by, "word").crossJoin(F.broadcast(total))
               .select("doc_id", "word", "n", (F.col("n") * F.log(F.col("total") / F.col("d"))).alias("score")))
     best = Window.partitionBy("doc_id").orderBy(F.col("score").desc())
-    apart = F.coalesce(F.lag("score").over(best) * (1 - rel) > F.col("score"), F.lit(False)).cast("int")
-    level = F.sum("apart").over(best)  # equal scores are one step of this window's frame
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("level", "word"))
-    return (scored.withColumn("apart", apart).withColumn("level", level).withColumn("position", place)
+    apart = F.coalesce(F.lag("score").over(best) * (1 - rel) > F.col("score"), F.lit(True))
+    begins = F.max(F.when(F.col("apart"), F.col("at"))).over(best.rowsBetween(Window.unboundedPreceding, 0))
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("begins", "word"))
+    return (scored.withColumn("apart", apart).withColumn("at", F.row_number().over(best)).withColumn("begins", begins)
+            .where(F.col("begins") <= k).withColumn("position", place)
             .where(F.col("position") <= k).select("doc_id", "position", "word", "n", "score"))
