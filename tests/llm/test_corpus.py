@@ -13,7 +13,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from weft.llm import byte_bpe, chat, fingerprint, jaccard, labels, packing, passages, quality, repeats, rules, toxicity
+from weft.llm import byte_bpe, chat, fingerprint, jaccard, labels, packing, passages, quality, repeats, rules, textops, toxicity
 from weft.llm.rows import identified
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -311,3 +311,11 @@ def test_one_in_a_thousand_normal_rows_is_beyond_the_cut(spark):
     estimate = rules._estimate(rows.where("core"), "peers")
     beyond = rows.join(estimate, "peers").where(rules._distance() > F.lit(rules.CUT)).count()
     assert 15 <= beyond <= 80
+
+
+def test_hash_tables_follow_the_longest_text(monkeypatch):
+    monkeypatch.setattr(textops, "_powers", {})
+    short = textops.prefix_hash(np.arange(100, dtype=np.uint8))
+    assert sum(table.nbytes for table in textops._powers.values()) <= 2 << 20
+    long = textops.prefix_hash(np.arange(300_000).astype(np.uint8))
+    assert (long[:101] == short).all()

@@ -41,9 +41,13 @@ _powers: dict[str, np.ndarray] = {}
 
 
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first ``n`` powers of an odd multiplier and of its inverse mod 2^64."""
+    """The first ``n`` powers of an odd multiplier and of its inverse mod 2^64.
+
+    They are kept for the next text, in tables that grow with the longest one
+    so far, as every Python worker holds its own.
+    """
     if len(_powers.get("up", ())) < n:
-        size = max(n, SLICE_BYTES + 1)
+        size = max(n + n // 4, 1 << 16)
         for name, base in (("up", _ODD), ("down", pow(_ODD, -1, 1 << 64))):
             out = np.full(size, base, np.uint64)
             out[0] = 1
