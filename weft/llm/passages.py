@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weft.llm.rows import NO_ID, identified
-from weft.llm.storage import let_go, stored
+from weft.llm.storage import stored
 from weft.llm.textops import (
     LOWER_CODE,
     SHINGLE_WORDS,
@@ -40,7 +40,7 @@ from weft.llm.textops import (
     window_minima,
     words,
 )
-from weft.operators.scratch import Scratch
+from weft.operators.scratch import Scratch, let_go
 
 MIN_WORDS = 50
 HASHES, ROUND = 12, 4  # two passages at the least similarity agree in fewer than ENOUGH with a probability below 0.0001
